@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 # A whole line: host, ' - - [', time, ' ', zone, '] "', METHOD, ' ', path, ' HTTP/d.d" ',
 # status, ' ', bytes. Host, time and path contain no spaces; method is upper-case ASCII;
 # bytes must be digits, so '-' does not match.
-LOG_LINE = r'^([^ ]+) - - \[([^ ]+) [+-][0-9]+\] "([A-Z]+) ([^ ]+) HTTP/[0-9]\.[0-9]" [0-9]+ ([0-9]+)$'
+LOG_LINE = r'^([^ ]+) - - \[([^ ]+) [+-][0-9]+\] "([A-Z]+) ([^ ]+) HTTP/[0-9]\.[0-9]" [0-9]+ ([0-9]+)\z'
 
 # The time field: day/Mon/year:HH:MM:SS with English month abbreviations.
-LOG_TIME = r"^([0-9]{1,2})/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+LOG_TIME = r"^([0-9]{1,2})/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 # English month abbreviations in calendar order.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]

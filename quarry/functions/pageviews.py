@@ -18,7 +18,7 @@ def hour_of_file(file_name: Column) -> Column:
 
 def day_of_hour(hour: Column) -> Column:
     """The calendar day of an hour string 'YYYYMMDD-HH'."""
-    return F.try_to_date(F.substring(hour, 1, 8), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.substring(hour, 1, 8), "yyyyMMdd")
 
 
 def is_ordinary_english(language: Column, title: Column) -> Column:
