@@ -409,3 +409,9 @@ d(id, depth) AS (
 SELECT latest.id, latest.link_id, d.depth::INTEGER AS depth
 FROM latest LEFT JOIN d USING (id)
 """
+
+
+COMMENT_LOAD_SQL = """
+SELECT * FROM forum_comments
+WHERE subreddit IS NOT NULL AND score IS NOT NULL AND author IS NOT NULL
+"""
