@@ -36,21 +36,29 @@ def rgb_to_lab(r: Column, g: Column, b: Column) -> tuple[Column, Column, Column]
     return 116 * fy - 16, 500 * (fx - fy), 200 * (fy - fz)
 
 
+def _sql_num(x: float) -> str:
+    return f"{x!r}D"
+
+
 def _sql_linear(c: str) -> str:
-    v = f"({c} / 255.0)"
-    return f"(CASE WHEN {v} <= 0.04045 THEN {v} / 12.92 ELSE pow(({v} + 0.055) / 1.055, 2.4) END)"
+    v = f"(CAST({c} AS DOUBLE) / 255.0D)"
+    return (f"(CASE WHEN {v} <= 0.04045D THEN {v} / 12.92D "
+            f"ELSE pow(({v} + 0.055D) / 1.055D, 2.4D) END)")
 
 
 def _sql_f(t: str) -> str:
-    return f"(CASE WHEN {t} > {_DELTA ** 3!r} THEN cbrt({t}) ELSE {t} / {3 * _DELTA ** 2!r} + {4.0 / 29.0!r} END)"
+    return (f"(CASE WHEN {t} > {_sql_num(_DELTA ** 3)} THEN cbrt({t}) "
+            f"ELSE {t} / {_sql_num(3 * _DELTA ** 2)} + {_sql_num(4.0 / 29.0)} END)")
 
 
 def lab_select_sql(table: str = "__THIS__", r: str = "R", g: str = "G", b: str = "B") -> str:
     """``SELECT *, labL, labA, labB FROM table`` as Spark SQL (the ``SQLTransformer``
-    placeholder ``__THIS__`` by default)."""
+    placeholder ``__THIS__`` by default). All arithmetic is in doubles, as in
+    :func:`rgb_to_lab`."""
     lin = [_sql_linear(r), _sql_linear(g), _sql_linear(b)]
-    xyz = [f"(({row[0]!r} * {lin[0]} + {row[1]!r} * {lin[1]} + {row[2]!r} * {lin[2]}) / {white!r})"
+    xyz = [f"(({_sql_num(row[0])} * {lin[0]} + {_sql_num(row[1])} * {lin[1]} + {_sql_num(row[2])} * {lin[2]})"
+           f" / {_sql_num(white)})"
            for row, white in zip(RGB_TO_XYZ, D65_WHITE)]
     fx, fy, fz = (_sql_f(v) for v in xyz)
-    return (f"SELECT *, 116 * {fy} - 16 AS labL, 500 * ({fx} - {fy}) AS labA, "
-            f"200 * ({fy} - {fz}) AS labB FROM {table}")
+    return (f"SELECT *, 116.0D * {fy} - 16.0D AS labL, 500.0D * ({fx} - {fy}) AS labA, "
+            f"200.0D * ({fy} - {fz}) AS labB FROM {table}")

@@ -29,7 +29,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[8]", app_name="quarry-tests", shuffle_partitions=8,
-                            conf={"spark.driver.memory": "8g"})
+                            conf={"spark.driver.memory": "8g",
+                                  "spark.sql.maxMetadataStringLength": "10000"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-tests-"))
