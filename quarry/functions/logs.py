@@ -1,6 +1,6 @@
 """Parsing of web server access log lines (common log format)."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A whole line: host, ' - - [', time, ' ', zone, '] "', METHOD, ' ', path, ' HTTP/d.d" ',
@@ -19,22 +19,59 @@ def _month_number(abbrev: Column) -> Column:
     return F.array_position(F.array(*[F.lit(m) for m in MONTHS]), abbrev).cast("int")
 
 
+def _time_parts(text: Column) -> Column:
+    return F.split(F.regexp_replace(text, LOG_TIME, "$1 $2 $3 $4 $5 $6"), " ")
+
+
+def _stamp(part: Column) -> Column:
+    number = lambda i: F.get(part, i).try_cast("int")
+    return F.try_make_timestamp_ntz(number(2), _month_number(F.get(part, 1)), number(0),
+                                    number(3), number(4), number(5))
+
+
 def log_time(text: Column) -> Column:
     """The time as written, zone ignored, as a timestamp without zone; null when the text
-    is not a valid day/Mon/year:HH:MM:SS."""
-    part = lambda i: F.regexp_extract(text, LOG_TIME, i)
-    valid = text.rlike(LOG_TIME)
-    stamp = F.try_make_timestamp_ntz(
-        part(3).cast("int"), _month_number(part(2)), part(1).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), part(6).cast("int"))
-    return F.when(valid, stamp)
+    is not a valid day/Mon/year:HH:MM:SS (for example 31/Jun or hour 25)."""
+    return F.when(text.rlike(LOG_TIME), _stamp(_time_parts(text)))
+
+
+def parse_log_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (),
+                    matched: bool = True) -> DataFrame:
+    """Parse access log lines.
+
+    With ``matched`` (the default) returns ``keep`` columns plus ``(host, date_time,
+    path, bytes)`` for every line that matches; otherwise returns the ``keep`` columns
+    and the line of every line that does not.
+
+    The parse is staged so that each pattern is evaluated once per line: the line
+    pattern is matched and rewritten into its four kept fields separated by single
+    spaces (none of them can contain a space), then the time field is checked and
+    split the same way. Matching lines are emitted by exploding a one-element array,
+    which keeps the optimizer from copying the parse into a filter of its own below a
+    preceding repartition.
+    """
+    line = F.col(line_col)
+    stage1 = lines.select(*keep, line.alias("__line"), line.rlike(LOG_LINE).alias("__ok"),
+                          F.split(F.regexp_replace(line, LOG_LINE, "$1 $2 $4 $5"), " ").alias("__f"))
+    stage2 = stage1.select(*keep, "__line", "__ok", "__f",
+                           F.get("__f", 1).rlike(LOG_TIME).alias("__tok"),
+                           _time_parts(F.get("__f", 1)).alias("__t"))
+    stage3 = stage2.select(*keep, "__line", "__ok", "__tok",
+                           F.get("__f", 0).alias("host"), _stamp(F.col("__t")).alias("date_time"),
+                           F.get("__f", 2).alias("path"), F.get("__f", 3).try_cast("bigint").alias("bytes"))
+    ok = (F.col("__ok") & F.col("__tok") & F.col("date_time").isNotNull() & F.col("bytes").isNotNull())
+    if not matched:
+        return stage3.filter(~ok).select(*keep, F.col("__line").alias(line_col))
+    row = F.struct("host", "date_time", "path", "bytes")
+    return stage3.select(*keep, F.explode(F.when(ok, F.array(row))).alias("__p")).select(*keep, "__p.*")
 
 
 def parse_log_line(line: Column) -> Column:
-    """A struct ``(host, date_time, path, bytes)``; null when the line does not match."""
-    field = lambda i: F.regexp_extract(line, LOG_LINE, i)
-    date_time = log_time(field(2))
-    size = field(5).try_cast("bigint")
-    parsed = F.struct(field(1).alias("host"), date_time.alias("date_time"),
-                      field(4).alias("path"), size.alias("bytes"))
+    """A struct ``(host, date_time, path, bytes)``; null when the line does not match.
+    A single-column form for ad-hoc use; jobs use :func:`parse_log_lines`."""
+    fields = F.split(F.regexp_replace(line, LOG_LINE, "$1 $2 $4 $5"), " ")
+    date_time = log_time(F.get(fields, 1))
+    size = F.get(fields, 3).try_cast("bigint")
+    parsed = F.struct(F.get(fields, 0).alias("host"), date_time.alias("date_time"),
+                      F.get(fields, 2).alias("path"), size.alias("bytes"))
     return F.when(line.rlike(LOG_LINE) & date_time.isNotNull() & size.isNotNull(), parsed)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.logs import parse_log_line
+from quarry.functions.logs import parse_log_lines
 from quarry.functions.stats import pearson
 from quarry.operators.topk import top_k
 from quarry.session import new_work_path
@@ -32,19 +32,15 @@ def gzip_files_only(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("file_name").contains(".gz"))
 
 
-def _with_parse(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("__p", parse_log_line(F.col("line")))
-
-
 def log_parse(lines: DataFrame) -> DataFrame:
     """Typed rows ``(host, date_time, path, bytes)`` of the lines that match the common
     log format; other lines are dropped. Identical lines give identical rows."""
-    return _with_parse(lines).filter(F.col("__p").isNotNull()).select("__p.*")
+    return parse_log_lines(lines)
 
 
 def log_rejects(lines: DataFrame) -> DataFrame:
     """The lines that do not match, unchanged, with their file name."""
-    return _with_parse(lines).filter(F.col("__p").isNull()).select("file_name", "line")
+    return parse_log_lines(lines, keep=("file_name",), matched=False)
 
 
 def run_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:

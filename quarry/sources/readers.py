@@ -74,8 +74,24 @@ def read_text_files(spark: SparkSession, folder: str, glob: str | None = None) -
 
 
 def read_lines_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of text lines ``(file_name, line)`` stored as Parquet."""
-    return read_table(spark, data_dir, name, schemas.LINES_SCHEMA)
+    """A table of text lines ``(file_name, line)`` stored as Parquet, spread over the
+    cores when the scan alone would not use them (see :func:`spread`)."""
+    return spread(read_table(spark, data_dir, name, schemas.LINES_SCHEMA))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows out round-robin when the scan has fewer partitions than the cluster
+    has cores.
+
+    Parquet is split by row groups, so a small file with one row group is read by a
+    single task, and so is each gzip text file. Jobs that do heavy per-row work (regular
+    expressions, tokenizing) call this first. Large inputs already have more partitions
+    than cores and are left alone, so they pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_store(spark: SparkSession, path: str | None, fmt: str = "parquet",

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.logs import parse_log_line
+from quarry.functions.logs import parse_log_lines
 from quarry.plans import logs as log_jobs
 from quarry.session import new_work_path, path_join
 from quarry.sources import schemas
@@ -110,9 +110,8 @@ def run_stream_average_score(spark: SparkSession, data_dir: str, work: str | Non
 
 def running_host_bytes(lines: DataFrame) -> DataFrame:
     """Requests and bytes per host over every matching log line received so far."""
-    parsed = lines.select(parse_log_line(F.col("line")).alias("p")).filter(F.col("p").isNotNull())
-    return (parsed.groupBy(F.col("p.host").alias("host"))
-                  .agg(F.count(F.lit(1)).alias("requests"), F.sum("p.bytes").alias("bytes")))
+    return (parse_log_lines(lines).groupBy("host")
+            .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes")))
 
 
 def stream_log_bytes(lines: DataFrame, result_path: str, checkpoint: str, available_now: bool = True):
