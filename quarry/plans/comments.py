@@ -298,8 +298,15 @@ def comment_rows_to_threshold(comments: DataFrame, threshold: int = 100,
     return rows_to_threshold(rows, "author", ["created", "id"], "score", threshold, bucket)
 
 
-def run_rows_to_threshold(spark: SparkSession, data_dir: str, threshold: int = 100) -> DataFrame:
-    return comment_rows_to_threshold(load(spark, data_dir), threshold)
+def run_rows_to_threshold(spark: SparkSession, data_dir: str, threshold: int = 100,
+                          out: str | None = None) -> DataFrame:
+    """With ``out``, the per-author rows are written to ``out/authors`` and the mean of
+    the non-null counts, reported alongside, to ``out/mean``."""
+    result = comment_rows_to_threshold(load(spark, data_dir), threshold)
+    if out:
+        result = materialize(result, "rows-to-threshold", path=f"{out}/authors")
+        rows_to_threshold_mean(result).write.mode("overwrite").json(f"{out}/mean")
+    return result
 
 
 def rows_to_threshold_mean(result: DataFrame) -> DataFrame:

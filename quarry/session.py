@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,9 +65,3 @@ def path_join(base: str, *parts: str) -> str:
 
 def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local path; remote stores need no folders."""
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(path.replace("file:", "")), exist_ok=True)

@@ -4,7 +4,6 @@ connection with the same tables registered as views."""
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import duckdb

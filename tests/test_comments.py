@@ -210,3 +210,10 @@ def test_comment_sample_size_and_repeatability(spark, small_dir):
     assert abs(size - n * p) <= 5 * math.sqrt(n * p * (1 - p))
     again = C.comment_sample(C.load(spark, small_dir), p, seed=3)
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_rows_to_threshold_writes_mean_alongside(spark, odd_dir, tmp_out):
+    result = C.run_rows_to_threshold(spark, odd_dir, threshold=10, out=f"{tmp_out}/r")
+    mean = spark.read.json(f"{tmp_out}/r/mean").first()[0]
+    values = [r.n_rows for r in result.collect() if r.n_rows is not None]
+    assert abs(mean - sum(values) / len(values)) < 1e-9
