@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,8 +84,11 @@ def _classify(colours: DataFrame, features: list[str], extra_stages: list, seed:
     train, valid = hash_split(rows, ["R", "G", "B", "word"], seed)
     train = train.persist()
     try:
+        # Features are standardized inside the model: sigmoid units fed raw 0-255
+        # channels saturate and the optimizer stalls.
         stages = [indexer, *extra_stages,
-                  VectorAssembler(inputCols=features, outputCol="features"),
+                  VectorAssembler(inputCols=features, outputCol="raw_features"),
+                  StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
                   MultilayerPerceptronClassifier(layers=[len(features), HIDDEN_UNITS, n_labels],
                                                  maxIter=max_iter, seed=seed)]
         model = Pipeline(stages=stages).fit(train)
