@@ -8,11 +8,13 @@ a longer text is a slice of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -125,3 +127,28 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     for k in range(n):
         total = mix(total + np.where(left > k, padded[at + k], np.uint64(k + 1)) * _BASE)
     return total, offsets
+
+
+def count_slots(docs: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarray]], slots: int) -> np.ndarray:
+    """How often each slot occurs among the hashes of all texts of ``docs``.
+
+    Each task adds up its own texts, so the driver gets ``slots`` numbers at any size.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(slots, np.int64)
+        for batch in batches:
+            for some in hashes(batch.column(0)):
+                total += np.bincount(slot_of(some, slots), minlength=slots)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    table = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(slots, np.int64)
+    counts[table.column("slot").to_numpy()] = table.column("n").to_numpy()
+    return counts
+
+
+def slot_of(hashes: np.ndarray, slots: int) -> np.ndarray:
+    """Hashes as numbers below ``slots``, a power of two."""
+    return (hashes & np.uint64(slots - 1)).astype(np.int64)
