@@ -1,9 +1,9 @@
 """Exact n-gram Jaccard join: documents linked when their shingle sets overlap enough.
 
 The join is the product of the document by n-gram incidence matrix with its transpose,
-worked out in blocks. Bounds derived from the set sizes leave only the columns in which
-a linked pair must meet (the rarest n-grams of each document); documents that meet in a
-column form a block.
+worked out in blocks. Columns are cut into more groups than a linked pair can have
+differences, a bound that follows from the set sizes, so such a pair agrees on a whole group
+of columns. Documents that agree on one form a block; all other pairs are discarded unseen.
 
 Inside a block no pair is formed, since a page copied a million times with small edits
 would have a trillion. Overlaps are counted with the block's *core* instead, the n-grams
@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.llm.sift import sift, without
-from quarry.llm.words import count_slots, shingles, slot_of, words_of
+from quarry.llm.words import mix, shingles, words_of
 from quarry.operators.components import connected_components
 from quarry.operators.materialize import materialize
 from quarry.sources.readers import read_table
 
-#: Slots in which n-gram counts are kept; they only decide which n-grams are tried first.
-COUNT_SLOTS = 1 << 18
+#: How many times a size may grow by the similarity within one class of sizes.
+CLASS_STEPS = 3
 
 #: Members of a block whose common n-grams make its core.
 CORE_MEMBERS = 9
@@ -46,27 +46,53 @@ def _sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
             yield np.unique(made[a:b])
 
 
+def _most_apart(size: int, percent: int) -> int:
+    """The most differences that a set can have with one it is linked with."""
+    return size * (100 - percent) // percent
+
+
+def meeting_keys(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a set of ascending hashes; two different sets that are linked have one in common.
+
+    Sizes are divided into classes. For a class with sizes below ``top`` the hash range is
+    cut into more parts than two linked sets can have differences, and a key is a hash of
+    what a set has in one part. A set has keys for its own class, and for the next if it can
+    be linked with a set there. The parts in which it has least are left out, as many as
+    leave one in which it agrees with any set linked to it; the fullest part on which two
+    sets agree is then left out by neither.
+    """
+    size, apart = len(grams), _most_apart(len(grams), percent)
+    if not apart:
+        return np.zeros(0, np.int64)
+    step = CLASS_STEPS * np.log(100 / percent)
+    keys = []
+    for c in {int(np.log(size) / step), int(np.log(size * 100 // percent) / step)}:
+        top = np.exp((c + 1) * step)
+        parts = int(2.1 * top * (100 - percent) / (100 + percent)) + 2
+        place = (((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+        held = np.bincount(place, minlength=parts)
+        content = np.zeros(parts, np.uint64)
+        content[held > 0] = np.add.reduceat(mix(grams), (np.cumsum(held) - held)[held > 0])
+        fullest = np.argsort(held, kind="stable")[max(0, parts - apart - 1):]
+        keys.append(mix(content[fullest] + mix(fullest.astype(np.uint64) + np.uint64(c << 40))))
+    return np.concatenate(keys).view(np.int64)
+
+
 def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: set size, a 128-bit fingerprint of the set, and its rarest n-grams,
-    as many as a linked document can't all lack."""
-    counts = count_slots(docs, lambda column: (shingles(words, n)[0] for words in words_of(column)), COUNT_SLOTS)
-    level = np.log2(counts + 1).astype(np.uint8)
+    """Per document: set size, a 128-bit fingerprint of the set, and its meeting keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, heads = [], [], []
+            sizes, prints, keys = [], [], []
             for grams in _sets(batch.column(1), n):
-                size = len(grams)
-                least = -(-percent * size // 100)
-                common = level[slot_of(grams, COUNT_SLOTS)]
-                sizes.append(size)
-                prints.append((grams.sum().view(np.int64), (grams * (grams >> np.uint64(7) | np.uint64(1))).sum().view(np.int64)))
-                heads.append(grams[np.argsort(common, kind="stable")[:size - least + 1]].view(np.int64))
+                sizes.append(len(grams))
+                prints.append((grams.sum().view(np.int64), mix(grams).sum().view(np.int64)))
+                keys.append(meeting_keys(grams, percent))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), *(pa.array([p[k] for p in prints], pa.int64()) for k in (0, 1)),
-                                              pa.array(heads, pa.list_(pa.int64()))], ["doc_id", "size", "print_a", "print_b", "head"])
+                                              pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "size", "print_a", "print_b", "keys"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, size long, print_a long, print_b long, head array<long>")
+        sign, "doc_id long, size long, print_a long, print_b long, keys array<long>")
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
@@ -98,11 +124,19 @@ def _cores(blocks: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(vote, "block long, core array<long>"))
 
 
-def _links(docs: DataFrame, heads: DataFrame, n: int, percent: int) -> DataFrame:
+def _blocks(met: DataFrame) -> DataFrame:
+    """``block`` and ``doc`` from documents that meet under a ``key``, unless they are alone
+    or all ``tied``. Keys under which the same documents meet make one block."""
+    shared = (met.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("doc"), 24)).alias("who"),
+                                     F.min("doc").alias("least"), F.min("tied").alias("all_tied"))
+              .filter("n > 1 AND NOT all_tied").select("key", F.xxhash64("n", "who", "least").alias("block")))
+    return materialize(met.select("key", "doc").join(shared, "key").select("block", "doc").distinct(), "blocks")
+
+
+def _links(docs: DataFrame, keyed: DataFrame, n: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the same documents as all linked pairs do."""
-    columns = heads.select(F.explode("head").alias("gram"), F.col("doc_id").alias("doc"))
-    shared = columns.groupBy("gram").agg(F.min("doc").alias("block"), F.count("*").alias("n")).filter("n > 1")
-    blocks = materialize(columns.join(shared.select("gram", "block"), "gram").select("block", "doc").distinct(), "blocks")
+    met = keyed.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc"), F.lit(False).alias("tied"))
+    blocks = _blocks(met)
     sets = materialize(_sets_of(docs, blocks, n), "shingle-sets")
     links = None
     while not blocks.isEmpty():
@@ -113,17 +147,17 @@ def _links(docs: DataFrame, heads: DataFrame, n: int, percent: int) -> DataFrame
         members = materialize(
             blocks.join(sets, "doc").join(_cores(blocks, sets), "block").withColumn("apart", apart)
             .select("block", "doc", excess.alias("excess"), F.slice(F.sort_array("apart"), F.lit(1), reach).alias("apart")), "members")
-        nearest = members.groupBy("block").agg(F.min(F.struct("excess", "doc")).alias("best"))
-        tied = members.join(nearest, "block").withColumn("tied", F.col("excess") + F.col("best.excess") <= 0)
-        found = materialize(tied.filter("tied AND doc != best.doc").select(F.col("doc").alias("a"), F.col("best.doc").alias("b")).distinct(), "links")
+        nearest = members.groupBy("block").agg(F.min(F.struct("excess", "doc")).alias("best"), F.max("excess").alias("most"), F.count("*").alias("n"))
+        tied = F.col("excess") + F.col("best.excess") <= 0
+        found = materialize(members.drop("apart").join(nearest, "block").filter(tied & (F.col("doc") != F.col("best.doc")))
+                            .select(F.col("doc").alias("a"), F.col("best.doc").alias("b")).distinct(), "links")
         links = found if links is None else links.unionByName(found)
-        # Pairs of tied members are connected by now, so a smaller block needs one that isn't.
-        inner = tied.select(F.explode("apart").alias("gram"), "block", "doc", "tied").withColumn("gram", F.xxhash64("block", "gram"))
-        kept = (inner.groupBy("gram").agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc").cast("decimal(38,0)")).alias("who"),
-                                          F.min("doc").alias("least"), F.min("tied").alias("all_tied"))
-                .filter("n > 1 AND NOT all_tied").select("gram", F.xxhash64("n", "who", "least").alias("block")))
-        blocks = materialize(inner.select("gram", "doc").join(kept, "gram").select("block", "doc").distinct(), "blocks")
-    return links if links is not None else heads.sparkSession.createDataFrame([], "a long, b long")
+        # Tied members are connected by now, and two members have no difference in common
+        # (their core is what both have), so only other blocks can hold more links.
+        unsure = nearest.filter("n > 2 AND most + best.excess > 0").select("block", "best")
+        inner = members.join(unsure, "block").select(F.explode("apart").alias("gram"), "block", "doc", tied.alias("tied"))
+        blocks = _blocks(inner.select(F.xxhash64("block", "gram").alias("key"), "doc", "tied"))
+    return links if links is not None else keyed.sparkSession.createDataFrame([], "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -142,8 +176,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     same = ["size", "print_a", "print_b"]
     first = signed.filter("size > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     placed = signed.join(first, same, "left").withColumn("first_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id")))
-    heads = placed.filter("size > 0 AND doc_id = first_id").select("doc_id", "head")
-    links = _links(docs, heads, words, percent)
+    links = _links(docs, placed.filter("size > 0 AND doc_id = first_id").select("doc_id", "keys"), words, percent)
     own = signed.join(first, same).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).filter("a != b")
     repeated = signed.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1")
     again = own.join(repeated.select(F.col("doc_id").alias("a")), "a", "left_semi")

@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from quarry.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from quarry.llm.near_duplicates import drop_near_duplicates, meeting_keys, near_duplicate_groups
 
 
 def shingle_set(text, n):
@@ -72,3 +73,17 @@ def test_one_document_of_each_group_stays(spark):
     assert left.columns == docs.columns
     assert sorted(str(r["doc_id"]) for r in left.collect()) == ["2", "5", "7", "7", "None", "None"]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_have_a_key_in_common(percent):
+    rng = np.random.default_rng(7)
+    for _ in range(3000):
+        size = int(np.exp(rng.uniform(1, 7)))
+        a = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        new = int(rng.integers(0, size * (100 - percent) // percent + 1))
+        gone = int(rng.integers(0, size * (100 - percent) // 100 + 1))
+        b = np.unique(np.concatenate([rng.permutation(a)[gone:], rng.integers(0, 2**64, new, dtype=np.uint64)]))
+        common = len(np.intersect1d(a, b))
+        if 100 * common >= percent * (len(a) + len(b) - common) and len(a) + len(b) > 2 * common:
+            assert len(np.intersect1d(meeting_keys(a, percent), meeting_keys(b, percent)))
