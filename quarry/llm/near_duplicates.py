@@ -107,9 +107,9 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     return some.mapInArrow(make, "doc long, grams array<long>")
 
 
-def _cores(blocks: DataFrame, sets: DataFrame) -> DataFrame:
+def _cores(members: DataFrame) -> DataFrame:
     """``block`` and ``core``: the n-grams that more than half of a few members have."""
-    few = (blocks.withColumn("turn", F.row_number().over(Window.partitionBy("block").orderBy(F.xxhash64("doc"), "doc")))
+    few = (members.withColumn("turn", F.row_number().over(Window.partitionBy("block").orderBy(F.xxhash64("doc"), "doc")))
            .filter(F.col("turn") <= CORE_MEMBERS))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,33 +120,51 @@ def _cores(blocks: DataFrame, sets: DataFrame) -> DataFrame:
                 cores.append(grams[votes * 2 > len(sets)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(cores, pa.list_(pa.int64()))], ["block", "core"])
 
-    return (few.join(sets, "doc").groupBy("block").agg(F.collect_list("grams").alias("sets"))
+    return (few.groupBy("block").agg(F.collect_list("grams").alias("sets"))
             .mapInArrow(vote, "block long, core array<long>"))
 
 
-def _blocks(met: DataFrame) -> DataFrame:
-    """``block`` and ``doc`` from documents that meet under a ``key``, unless they are alone
-    or all ``tied``. Keys under which the same documents meet make one block."""
-    shared = (met.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("doc"), 24)).alias("who"),
-                                     F.min("doc").alias("least"), F.min("tied").alias("all_tied"))
-              .filter("n > 1 AND NOT all_tied").select("key", F.xxhash64("n", "who", "least").alias("block")))
-    return materialize(met.select("key", "doc").join(shared, "key").select("block", "doc").distinct(), "blocks")
+def _inner_blocks(met: DataFrame) -> DataFrame:
+    """``block``, ``within`` and ``doc`` from members of a block ``within`` that share a
+    difference ``gram``, unless they are alone or all ``tied``. Differences that the same
+    members share make one block."""
+    shared = (met.groupBy("within", "gram").agg(F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("doc"), 24)).alias("who"),
+                                                F.min("doc").alias("least"), F.min("tied").alias("all_tied"))
+              .filter("n > 1 AND NOT all_tied").groupBy(F.xxhash64("n", "who", "least").alias("block"))
+              .agg(F.min(F.struct("within", "gram")).alias("of")).select("block", "of.*"))
+    return materialize(met.select("within", "gram", "doc").join(shared, ["within", "gram"]).select("block", "within", "doc"), "blocks")
+
+
+def _families(met: DataFrame) -> DataFrame:
+    """``block`` and ``doc`` for documents that meet under a ``key``.
+
+    Edited copies of a page meet under many keys, each time with a few missing. Documents
+    that meet the first of a group twice are therefore gathered into families, and a group
+    that lies within a family is covered by that family's one block.
+    """
+    groups = met.groupBy("key").agg(F.count("*").alias("n"), F.min("doc").alias("least")).filter("n > 1")
+    rows = materialize(met.select("key", "doc").join(groups.select("key", "least"), "key"), "meetings")
+    often = rows.filter("doc != least").groupBy(F.col("least").alias("a"), F.col("doc").alias("b")).agg(F.count("*").alias("n")).filter("n > 1")
+    family = connected_components(often.select("a", "b")).select(F.col("node").alias("doc"), F.col("component").alias("family"))
+    rows = rows.join(family, "doc", "left").select("key", "doc", F.coalesce("family", "doc").alias("family"))
+    held = rows.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high"), F.count("*").alias("n"),
+                                   F.sum(F.shiftright(F.xxhash64("doc"), 24)).alias("who"))
+    block = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(F.xxhash64("n", "who", "low"))
+    return materialize(rows.join(held.select("key", block.alias("block")), "key").select("block", "doc").distinct(), "blocks")
 
 
 def _links(docs: DataFrame, keyed: DataFrame, n: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the same documents as all linked pairs do."""
-    met = keyed.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc"), F.lit(False).alias("tied"))
-    blocks = _blocks(met)
+    met = keyed.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc"))
+    blocks = _families(met)
     sets = materialize(_sets_of(docs, blocks, n), "shingle-sets")
-    links = None
-    while not blocks.isEmpty():
+    members, links = materialize(blocks.join(sets, "doc").select("block", "doc", F.size("grams").alias("size"), "grams"), "members"), None
+    while not members.isEmpty():
         apart = F.concat(F.array_except("grams", "core"), F.array_except("core", "grams"))
         # A link needs |i ^ j| * (100 + percent) <= (|i| + |j|) * (100 - percent).
-        excess = F.size("apart") * (100 + percent) - F.size("grams") * (100 - percent)
-        reach = F.floor(F.size("grams") * (100 - percent) / percent).cast("int") + 1
-        members = materialize(
-            blocks.join(sets, "doc").join(_cores(blocks, sets), "block").withColumn("apart", apart)
-            .select("block", "doc", excess.alias("excess"), F.slice(F.sort_array("apart"), F.lit(1), reach).alias("apart")), "members")
+        excess = F.size("apart") * (100 + percent) - F.col("size") * (100 - percent)
+        members = materialize(members.join(_cores(members), "block").withColumn("apart", F.sort_array(apart))
+                              .select("block", "doc", "size", excess.alias("excess"), "apart"), "differences")
         nearest = members.groupBy("block").agg(F.min(F.struct("excess", "doc")).alias("best"), F.max("excess").alias("most"), F.count("*").alias("n"))
         tied = F.col("excess") + F.col("best.excess") <= 0
         found = materialize(members.drop("apart").join(nearest, "block").filter(tied & (F.col("doc") != F.col("best.doc")))
@@ -155,8 +173,11 @@ def _links(docs: DataFrame, keyed: DataFrame, n: int, percent: int) -> DataFrame
         # Tied members are connected by now, and two members have no difference in common
         # (their core is what both have), so only other blocks can hold more links.
         unsure = nearest.filter("n > 2 AND most + best.excess > 0").select("block", "best")
-        inner = members.join(unsure, "block").select(F.explode("apart").alias("gram"), "block", "doc", tied.alias("tied"))
-        blocks = _blocks(inner.select(F.xxhash64("block", "gram").alias("key"), "doc", "tied"))
+        reach = F.floor(F.col("size") * (100 - percent) / percent).cast("int") + 1
+        inner = _inner_blocks(members.join(unsure, "block").select(
+            F.col("block").alias("within"), "doc", tied.alias("tied"), F.explode(F.slice("apart", F.lit(1), reach)).alias("gram")))
+        # i ^ j is also what their differences don't share, so these stand for the whole sets.
+        members = inner.join(members.withColumnRenamed("block", "within"), ["within", "doc"]).select("block", "doc", "size", F.col("apart").alias("grams"))
     return links if links is not None else keyed.sparkSession.createDataFrame([], "a long, b long")
 
 
