@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A usable line starts with a decimal integer immediately followed by ':'.
-ADJACENCY = r"^([0-9]+):(.*)$"
+ADJACENCY = r"(?s)^([0-9]+):(.*)\z"
 
 
 def line_node(line: Column) -> Column:
@@ -16,5 +16,5 @@ def line_targets(line: Column) -> Column:
     """The targets of a line: white-space separated decimal integers after the colon."""
     rest = F.regexp_extract(line, ADJACENCY, 2)
     tokens = F.split(F.trim(rest, F.lit(" \t")), r"\s+")
-    ids = F.transform(F.filter(tokens, lambda t: t.rlike(r"^[0-9]+$")), lambda t: t.try_cast("bigint"))
+    ids = F.transform(F.filter(tokens, lambda t: t.rlike(r"^[0-9]+\z")), lambda t: t.try_cast("bigint"))
     return F.filter(ids, lambda t: t.isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 LOG_LINE = r'^([^ ]+) - - \[([^ ]+) [+-][0-9]+\] "([A-Z]+) ([^ ]+) HTTP/[0-9]\.[0-9]" [0-9]+ ([0-9]+)\z'
 
 # The time field: day/Mon/year:HH:MM:SS with English month abbreviations.
-LOG_TIME = r"^([0-9]{1,2})/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+LOG_TIME = r"^([0-9]{1,2})/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 
 # English month abbreviations in calendar order.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]

@@ -3,6 +3,8 @@ latest snapshots, per-author activity, thread depths and forum overlaps."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ from quarry.sources import sinks
 TABLE = "forum_comments"
 DELETED_AUTHOR = "[deleted]"
 
-#: Largest number of forum means shipped whole to every executor.
-MAX_BROADCAST_FORUMS = 2_000_000
+#: Forum means, about, that are sent to every executor at a time.
+BROADCAST_FORUMS = 1_000_000
 
 
 def load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,19 +151,21 @@ def relative_score(comments: DataFrame, means: DataFrame | None = None) -> DataF
                 .orderBy(F.col("relative_score").desc()))
 
 
-def relative_score_broadcast(comments: DataFrame, max_forums: int = MAX_BROADCAST_FORUMS) -> DataFrame:
-    """Same result as :func:`relative_score`, with the forum means sent whole to every
-    executor so that the comments are not shuffled for the join.
+def relative_score_broadcast(comments: DataFrame, slice_forums: int = BROADCAST_FORUMS) -> DataFrame:
+    """Same result as :func:`relative_score`, with the forum means sent to every executor so
+    that the comments are not shuffled for the join.
 
-    The means are computed first and written to the shared folder; their row count,
-    read from the file metadata, bounds what is broadcast. Above ``max_forums`` the
-    job falls back to the shuffle join.
+    The means are cut into slices of about ``slice_forums``, which bounds each broadcast;
+    every slice is joined on its own and the results are put together.
     """
     rows = comments.filter(is_valid(comments)).select("subreddit", "score", "author")
     means = materialize(_positive_means(rows), "forum-means")
-    if means.count() <= max_forums:
-        means = F.broadcast(means)
-    return relative_score(comments, means)
+    slices = max(1, -(-means.count() // slice_forums))
+    part = F.pmod(F.xxhash64("subreddit"), F.lit(slices))
+    joined = [rows.join(F.broadcast(means.filter(part == i)), "subreddit") for i in range(slices)]
+    return (reduce(DataFrame.unionByName, joined)
+            .select((F.col("score") / F.col("mean")).alias("relative_score"), "author")
+            .orderBy(F.col("relative_score").desc()))
 
 
 def run_relative_score(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -352,9 +356,11 @@ GROUP BY 1, 2 HAVING count(*) >= 5
 
 
 def comment_sample(comments: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Each row kept independently with probability ``fraction`` (Bernoulli sampling);
-    the same input files, fraction and seed give the same rows."""
-    return (comments.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept independently with probability ``fraction``, by a hash of ``seed`` and the
+    row's place in its file. ``comments`` must come straight from a file scan; the same
+    files, fraction and seed then give the same rows, however the scan is split."""
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return (comments.filter(F.shiftrightunsigned(place, 11) < F.lit(int(fraction * (1 << 53))))
                     .select("id", "subreddit", "author", "score", "retrieved_on", "body"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.graph import line_node, line_targets
+from quarry.operators.components import connected_components
 from quarry.operators.materialize import materialize
 from quarry.session import new_work_path
 from quarry.sources import sinks
@@ -226,39 +227,12 @@ def run_shortest_path(spark: SparkSession, data_dir: str, source: int = 1, targe
 
 # --- connected components ------------------------------------------------------------
 
-def graph_components(lines: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def graph_components(lines: DataFrame) -> DataFrame:
     """Weakly connected components: every node (with a line or an incoming edge) and the
-    smallest node id of its component.
-
-    Minimum-label propagation over the undirected edges, with a shortcut step each
-    round (a node adopts its label's label), which collapses long chains in few rounds.
-    A round's candidate labels are reduced per node inside every task before the
-    shuffle, so a hub with millions of neighbours costs one row per task. Labels only
-    ever decrease, so the round that leaves the sum of labels unchanged is the fixed
-    point. Labels are written to the shared folder every round.
-    """
-    edges = graph_edges(lines).filter(F.col("src") != F.col("dst"))
-    undirected = materialize(
-        edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))),
-        "undirected-edges")
-    nodes = (line_nodes(lines).unionByName(edges.select(F.col("src").alias("node")))
-             .unionByName(edges.select(F.col("dst").alias("node"))).distinct())
-    labels = materialize(nodes.select("node", F.col("node").alias("label")), "component-labels")
-    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-    for _ in range(max_rounds):
-        offered = (undirected.join(labels.withColumnRenamed("node", "src"), "src")
-                   .select(F.col("dst").alias("node"), "label"))
-        propagated = (labels.unionByName(offered).groupBy("node")
-                      .agg(F.min("label").alias("label")))
-        hop = propagated.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        shortcut = (propagated.join(hop, "label", "left")
-                    .select("node", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        labels = materialize(shortcut, "component-labels")
-        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        if new_total == total:
-            break
-        total = new_total
-    return labels.select("node", F.col("label").alias("component"))
+    smallest node id of its component."""
+    edges = materialize(graph_edges(lines).select(F.col("src").alias("a"), F.col("dst").alias("b")), "component-edges")
+    alone = line_nodes(lines).select(F.col("node").alias("a"), F.col("node").alias("b"))
+    return connected_components(edges.unionByName(alone))
 
 
 def run_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:

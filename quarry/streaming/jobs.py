@@ -77,8 +77,7 @@ def run_stream_regression(spark: SparkSession, data_dir: str, work: str | None =
     """The running fit over the point messages of ``data_dir`` streamed as files, run
     until they are consumed; returns the published result."""
     work = work or new_work_path(spark, "stream-regression")
-    messages = read_messages(spark, fmt="parquet", path=table_path(data_dir, "point_messages"),
-                             max_files_per_trigger=1)
+    messages = read_messages(spark, fmt="parquet", path=table_path(data_dir, "point_messages"))
     result = path_join(work, "result")
     run_to_completion(stream_regression(messages, result, path_join(work, "checkpoint")))
     return spark.read.parquet(result)
@@ -99,8 +98,7 @@ def stream_average_score(comments: DataFrame, result_path: str, checkpoint: str,
 
 def run_stream_average_score(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     work = work or new_work_path(spark, "stream-average-score")
-    comments = read_table_stream(spark, table_path(data_dir, "forum_comments"), schemas.COMMENT_SCHEMA,
-                                 max_files_per_trigger=1)
+    comments = read_table_stream(spark, table_path(data_dir, "forum_comments"), schemas.COMMENT_SCHEMA)
     result = path_join(work, "result")
     run_to_completion(stream_average_score(comments, result, path_join(work, "checkpoint")))
     return spark.read.parquet(result)
@@ -121,8 +119,7 @@ def stream_log_bytes(lines: DataFrame, result_path: str, checkpoint: str, availa
 
 def run_stream_log_bytes(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     work = work or new_work_path(spark, "stream-log-bytes")
-    lines = read_table_stream(spark, table_path(data_dir, "access_lines"), schemas.LINES_SCHEMA,
-                              max_files_per_trigger=1)
+    lines = read_table_stream(spark, table_path(data_dir, "access_lines"), schemas.LINES_SCHEMA)
     result = path_join(work, "result")
     run_to_completion(stream_log_bytes(lines, result, path_join(work, "checkpoint")))
     return spark.read.parquet(result)
@@ -140,20 +137,26 @@ def load_logs_incrementally(spark: SparkSession, landing: str, table: str,
     """Add every '.gz' log file that has arrived in ``landing`` (and was not loaded
     before) to the log table at ``table``; returns the table.
 
-    The file stream source records which files it has taken in the query checkpoint,
-    kept with the table in ``_checkpoint``, and the file sink commits each batch's
-    files in the table's ``_spark_metadata`` log, so a run stopped midway and started
-    again neither loses nor repeats a file. Rows keep the ids they were given.
+    The file stream source records which files each batch has taken in the query's
+    checkpoint, kept with the table in ``_checkpoint``. A batch replaces the contents of its
+    own folder in the table, so a run stopped midway and started again neither loses nor
+    repeats a file. Rows that the table held before, also from a full load, stay as they are.
+
+    Batches lie in folders of the table, so other jobs read it with
+    ``read_store(spark, table, options={"recursiveFileLookup": "true"})``.
     """
     lines = (spark.readStream.format("text").option("pathGlobFilter", "*.gz*")
              .option("recursiveFileLookup", "true").option("lineSep", "\n").load(landing)
              .select(F.col("value").alias("line")))
-    rows = log_jobs.with_row_ids(log_jobs.log_parse(lines))
-    query = (rows.writeStream.format("parquet").outputMode("append")
+
+    def store(rows: DataFrame, batch: int) -> None:
+        rows.write.mode("overwrite").parquet(path_join(table, f"arrived-{batch:09d}"))
+
+    query = (log_jobs.with_row_ids(log_jobs.log_parse(lines)).writeStream.foreachBatch(store)
              .option("checkpointLocation", path_join(table, "_checkpoint"))
-             .trigger(availableNow=True).start(table))
+             .trigger(availableNow=True).start())
     run_to_completion(query, timeout_seconds)
-    return spark.read.parquet(table)
+    return spark.read.option("recursiveFileLookup", "true").parquet(table)
 
 
 STREAM_AVERAGE_SCORE_SQL = """

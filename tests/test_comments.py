@@ -217,3 +217,18 @@ def test_rows_to_threshold_writes_mean_alongside(spark, odd_dir, tmp_out):
     mean = spark.read.json(f"{tmp_out}/r/mean").first()[0]
     values = [r.n_rows for r in result.collect() if r.n_rows is not None]
     assert abs(mean - sum(values) / len(values)) < 1e-9
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark, small_dir):
+    drawn = []
+    for size in ("128m", "64k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        drawn.append(sorted(map(str, C.run_comment_sample(spark, small_dir, 0.1).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert drawn[0] == drawn[1] and drawn[0]
+
+
+def test_sliced_broadcast_equals_the_shuffle_join(spark, odd_dir):
+    table = C.load(spark, odd_dir)
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(C.relative_score_broadcast(table, slice_forums=7)) == rows(C.relative_score(table))

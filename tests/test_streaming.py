@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.plans import comments as C
 from quarry.plans import logs as L
 from quarry.sources import schemas
-from quarry.sources.readers import read_table, table_path
+from quarry.sources.readers import read_store, read_table, table_path
 from quarry.streaming import jobs as S
 from quarry.streaming.runner import run_to_completion
 from quarry.streaming.sources import read_messages, read_table_stream
@@ -89,7 +89,7 @@ def test_incremental_log_load_loads_each_file_once(spark, small_dir, tmp_out):
     first = S.load_logs_incrementally(spark, landing, table)
     first_rows = {r.id: tuple(r) for r in first.collect()}
     S.load_logs_incrementally(spark, landing, table)  # restart, nothing new
-    assert spark.read.parquet(table).count() == len(first_rows)
+    assert read_store(spark, table, options={"recursiveFileLookup": "true"}).count() == len(first_rows)
     _arrive(spark, lines.filter(F.col("file_name").isin(names[half:])), f"{landing}/b")
     final = S.load_logs_incrementally(spark, landing, table)
     final_rows = {r.id: tuple(r) for r in final.collect()}
@@ -102,3 +102,16 @@ def test_incremental_log_load_loads_each_file_once(spark, small_dir, tmp_out):
 def test_table_file_streams_from_its_folder(spark, small_dir):
     stream = read_table_stream(spark, table_path(small_dir, "point_messages"), schemas.MESSAGE_SCHEMA)
     assert stream.isStreaming
+
+
+def test_incremental_load_keeps_the_rows_of_a_full_load(spark, tmp_out):
+    """New files are added to a table that a full load wrote; earlier ids stay."""
+    line = 'h{}.example - - [01/Jun/2025:10:20:{} -0400] "GET /a HTTP/1.0" 200 5'
+    full = spark.createDataFrame([("web.gz", line.format(i, "10")) for i in range(3)], "file_name string, line string")
+    L.with_row_ids(L.log_parse(full)).write.parquet(f"{tmp_out}/table")
+    before = {tuple(r) for r in spark.read.parquet(f"{tmp_out}/table").select("id", "host").collect()}
+    for turn, second in enumerate(["59", "60"]):  # second 60 is not a valid time
+        new = spark.createDataFrame([(line.format(9 + turn, second),)], "value string")
+        new.write.option("compression", "gzip").text(f"{tmp_out}/landing/{turn}")
+        after = {tuple(r) for r in S.load_logs_incrementally(spark, f"{tmp_out}/landing", f"{tmp_out}/table").select("id", "host").collect()}
+        assert before < after and {h for _, h in after - before} == {"h9.example"}
