@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.materialize import store
 from quarry.session import new_work_path, path_join
 
 
@@ -34,13 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shared folder, in turn to one of two places, so lineage stays short and at most two
     copies exist. Edges with a null end are ignored; a self link names its node.
     """
-    spark = edges.sparkSession
-    work = new_work_path(spark, "components")
+    work = new_work_path(edges.sparkSession, "components")
 
     def stored(df: DataFrame, turn: int) -> tuple[DataFrame, tuple]:
-        path = path_join(work, str(turn % 2))
-        df.write.mode("overwrite").parquet(path)
-        kept = spark.read.parquet(path)
+        kept = store(df, path_join(work, str(turn % 2)))
         state = kept.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         return kept, tuple(state)
 

@@ -7,6 +7,23 @@ from pyspark.sql import DataFrame
 from quarry.session import new_work_path
 
 
+#: Spark then deletes an execution's shuffle files when it ends, not when the driver next
+#: collects its garbage, so a long job needs disk for one step at a time.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to ``path``, free its shuffle files, and read it back."""
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.mode("overwrite").parquet(path, partitionBy=partition_by)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(df: DataFrame, name: str, path: str | None = None,
                 partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet (to ``path`` or a fresh folder under the shared checkpoint
@@ -16,9 +33,4 @@ def materialize(df: DataFrame, name: str, path: str | None = None,
     only costs the current round because earlier rounds are durable files rather than
     cached blocks.
     """
-    target = path or new_work_path(df.sparkSession, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return df.sparkSession.read.parquet(target)
+    return store(df, path or new_work_path(df.sparkSession, name), partition_by)
