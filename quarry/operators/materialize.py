@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from quarry.session import new_work_path
+from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import new_work_path, path_join
 
 #: Spark then deletes an execution's shuffle files when it ends, not when the driver next
 #: collects its garbage, so a long job needs disk for one step at a time.
@@ -34,3 +33,25 @@ def materialize(df: DataFrame, name: str, path: str | None = None,
     cached blocks.
     """
     return store(df, path or new_work_path(df.sparkSession, name), partition_by)
+
+
+class WorkTables:
+    """Intermediate tables of one run, in a fresh folder of the shared one.
+
+    A long job drops each table once nothing reads it any more, so that it needs disk for
+    a few of its steps, not for all of them.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark, self.folder = spark, new_work_path(spark, name)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as the table ``name`` and read it back."""
+        return store(df, path_join(self.folder, name))
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that this object stored."""
+        jvm, conf = self.spark._jvm, self.spark._jsparkSession.sessionState().newHadoopConf()
+        for name in names:
+            path = jvm.org.apache.hadoop.fs.Path(path_join(self.folder, name))
+            path.getFileSystem(conf).delete(path, True)
