@@ -17,18 +17,19 @@ block, in a column of that difference, and are decided there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from quarry.llm.sift import sift, without
 from quarry.llm.words import mix, shingles, words_of
 from quarry.operators.components import connected_components
-from quarry.operators.materialize import materialize
+from quarry.operators.materialize import WorkTables, materialize
 from quarry.sources.readers import read_table
 
 #: How many times a size may grow by the similarity within one class of sizes.
@@ -95,21 +96,26 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
         sign, "doc_id long, size long, print_a long, print_b long, keys array<long>")
 
 
-def _sets_of(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """``doc`` and ``grams`` of the wanted documents, and a few others."""
+def _with_sets(rows: DataFrame, n: int) -> DataFrame:
+    """``rows`` with ``grams``, the shingles of ``text``, and their number in its place.
+
+    A text takes less room than its shingles, so it is what gets stored and shuffled.
+    """
+    kept = rows.drop("text").schema
+    others = kept.names
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = pa.array([g.view(np.int64) for g in _sets(batch.column(1), n)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), grams], ["doc", "grams"])
+            sets = [g.view(np.int64) for g in _sets(batch.column("text"), n)]
+            made = [pa.array(sets, pa.list_(pa.int64())), pa.array([len(g) for g in sets], pa.int32())]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), *made], [*others, "grams", "size"])
 
-    some, _ = sift(docs.select(F.col("doc_id").cast("long").alias("doc"), "text"), F.col("doc"), wanted, F.col("doc"))
-    return some.mapInArrow(make, "doc long, grams array<long>")
+    return rows.mapInArrow(make, StructType([*kept, *StructType.fromDDL("grams array<long>, size int")]))
 
 
-def _cores(members: DataFrame) -> DataFrame:
+def _cores(members: DataFrame, opened: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``block`` and ``core``: the n-grams that more than half of a few members have."""
-    few = (members.withColumn("turn", F.row_number().over(Window.partitionBy("block").orderBy(F.xxhash64("doc"), "doc")))
+    few = opened(members.withColumn("turn", F.row_number().over(Window.partitionBy("block").orderBy(F.xxhash64("doc"), "doc")))
            .filter(F.col("turn") <= CORE_MEMBERS))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,53 +138,63 @@ def _inner_blocks(met: DataFrame) -> DataFrame:
                                                 F.min("doc").alias("least"), F.min("tied").alias("all_tied"))
               .filter("n > 1 AND NOT all_tied").groupBy(F.xxhash64("n", "who", "least").alias("block"))
               .agg(F.min(F.struct("within", "gram")).alias("of")).select("block", "of.*"))
-    return materialize(met.select("within", "gram", "doc").join(shared, ["within", "gram"]).select("block", "within", "doc"), "blocks")
+    return met.select("within", "gram", "doc").join(shared, ["within", "gram"]).select("block", "within", "doc")
 
 
-def _families(met: DataFrame) -> DataFrame:
+def _families(met: DataFrame, tables: WorkTables) -> DataFrame:
     """``block`` and ``doc`` for documents that meet under a ``key``.
 
     Edited copies of a page meet under many keys, each time with a few missing. Documents
     that meet the first of a group twice are therefore gathered into families, and a group
     that lies within a family is covered by that family's one block.
     """
-    groups = met.groupBy("key").agg(F.count("*").alias("n"), F.min("doc").alias("least")).filter("n > 1")
-    rows = materialize(met.select("key", "doc").join(groups.select("key", "least"), "key"), "meetings")
+    groups = tables.store(met.groupBy("key").agg(F.count("*").alias("n"), F.min("doc").alias("least")).filter("n > 1"), "groups")
+    rows = tables.store(met.select("key", "doc").join(groups.select("key", "least"), "key"), "meetings")
+    tables.drop("groups", "signatures")
     often = rows.filter("doc != least").groupBy(F.col("least").alias("a"), F.col("doc").alias("b")).agg(F.count("*").alias("n")).filter("n > 1")
     family = connected_components(often.select("a", "b")).select(F.col("node").alias("doc"), F.col("component").alias("family"))
     rows = rows.join(family, "doc", "left").select("key", "doc", F.coalesce("family", "doc").alias("family"))
     held = rows.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high"), F.count("*").alias("n"),
                                    F.sum(F.shiftright(F.xxhash64("doc"), 24)).alias("who"))
     block = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(F.xxhash64("n", "who", "low"))
-    return materialize(rows.join(held.select("key", block.alias("block")), "key").select("block", "doc").distinct(), "blocks")
+    blocks = tables.store(rows.join(held.select("key", block.alias("block")), "key").select("block", "doc").distinct(), "blocks")
+    tables.drop("meetings")
+    return blocks
 
 
-def _links(docs: DataFrame, keyed: DataFrame, n: int, percent: int) -> DataFrame:
+def _links(docs: DataFrame, met: DataFrame, n: int, percent: int, tables: WorkTables) -> DataFrame:
     """Links ``a``, ``b`` that connect the same documents as all linked pairs do."""
-    met = keyed.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc"))
-    blocks = _families(met)
-    sets = materialize(_sets_of(docs, blocks, n), "shingle-sets")
-    members, links = materialize(blocks.join(sets, "doc").select("block", "doc", F.size("grams").alias("size"), "grams"), "members"), None
+    blocks = _families(met, tables)
+    texts, _ = sift(docs.select(F.col("doc_id").cast("long").alias("doc"), "text"), F.col("doc"), blocks, F.col("doc"))
+    members = tables.store(blocks.join(texts, "doc").select("block", "doc", "text"), "members-0")
+    tables.drop("blocks")
+    links, turn = docs.sparkSession.createDataFrame([], "a long, b long"), 0
     while not members.isEmpty():
+        # The first members come with their texts, later ones with differences.
+        opened = (lambda rows: rows) if turn else (lambda rows: _with_sets(rows, n))
         apart = F.concat(F.array_except("grams", "core"), F.array_except("core", "grams"))
         # A link needs |i ^ j| * (100 + percent) <= (|i| + |j|) * (100 - percent).
         excess = F.size("apart") * (100 + percent) - F.col("size") * (100 - percent)
-        members = materialize(members.join(_cores(members), "block").withColumn("apart", F.sort_array(apart))
-                              .select("block", "doc", "size", excess.alias("excess"), "apart"), "differences")
-        nearest = members.groupBy("block").agg(F.min(F.struct("excess", "doc")).alias("best"), F.max("excess").alias("most"), F.count("*").alias("n"))
+        cores = tables.store(_cores(members, opened), "cores")
+        known = tables.store(opened(members.join(cores, "block")).withColumn("apart", F.sort_array(apart))
+                             .select("block", "doc", "size", excess.alias("excess"), "apart"), "differences")
+        tables.drop("cores", f"members-{turn}")
+        nearest = known.groupBy("block").agg(F.min(F.struct("excess", "doc")).alias("best"), F.max("excess").alias("most"), F.count("*").alias("n"))
         tied = F.col("excess") + F.col("best.excess") <= 0
-        found = materialize(members.drop("apart").join(nearest, "block").filter(tied & (F.col("doc") != F.col("best.doc")))
-                            .select(F.col("doc").alias("a"), F.col("best.doc").alias("b")).distinct(), "links")
-        links = found if links is None else links.unionByName(found)
+        found = known.drop("apart").join(nearest, "block").filter(tied & (F.col("doc") != F.col("best.doc")))
+        links = links.unionByName(tables.store(found.select(F.col("doc").alias("a"), F.col("best.doc").alias("b")).distinct(), f"links-{turn}"))
         # Tied members are connected by now, and two members have no difference in common
         # (their core is what both have), so only other blocks can hold more links.
         unsure = nearest.filter("n > 2 AND most + best.excess > 0").select("block", "best")
         reach = F.floor(F.col("size") * (100 - percent) / percent).cast("int") + 1
-        inner = _inner_blocks(members.join(unsure, "block").select(
-            F.col("block").alias("within"), "doc", tied.alias("tied"), F.explode(F.slice("apart", F.lit(1), reach)).alias("gram")))
+        inner = tables.store(_inner_blocks(known.join(unsure, "block").select(
+            F.col("block").alias("within"), "doc", tied.alias("tied"), F.explode(F.slice("apart", F.lit(1), reach)).alias("gram"))), "inner-blocks")
         # i ^ j is also what their differences don't share, so these stand for the whole sets.
-        members = inner.join(members.withColumnRenamed("block", "within"), ["within", "doc"]).select("block", "doc", "size", F.col("apart").alias("grams"))
-    return links if links is not None else keyed.sparkSession.createDataFrame([], "a long, b long")
+        turn += 1
+        members = tables.store(inner.join(known.withColumnRenamed("block", "within"), ["within", "doc"])
+                               .select("block", "doc", "size", F.col("apart").alias("grams")), f"members-{turn}")
+        tables.drop("inner-blocks", "differences")
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -193,11 +209,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     document; a null id takes no part and has a null component. An empty table gives an
     empty result; other columns play no part.
     """
-    signed = materialize(_signatures(docs, words, percent), "signatures")
+    tables = WorkTables(docs.sparkSession, "near-duplicates")
+    signed = tables.store(_signatures(docs, words, percent), "signatures")
     same = ["size", "print_a", "print_b"]
-    first = signed.filter("size > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
+    first = tables.store(signed.filter("size > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")), "first-of-set")
+    chosen = signed.join(first.withColumnRenamed("first_id", "doc_id"), [*same, "doc_id"], "left_semi")
+    signed = tables.store(signed.drop("keys"), "sizes")
     placed = signed.join(first, same, "left").withColumn("first_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id")))
-    links = _links(docs, placed.filter("size > 0 AND doc_id = first_id").select("doc_id", "keys"), words, percent)
+    links = _links(docs, chosen.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc")), words, percent, tables)
     own = signed.join(first, same).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).filter("a != b")
     repeated = signed.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1")
     again = own.join(repeated.select(F.col("doc_id").alias("a")), "a", "left_semi")
