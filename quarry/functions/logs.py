@@ -29,12 +29,6 @@ def _stamp(part: Column) -> Column:
                                     number(3), number(4), number(5))
 
 
-def log_time(text: Column) -> Column:
-    """The time as written, zone ignored, as a timestamp without zone; null when the text
-    is not a valid day/Mon/year:HH:MM:SS (for example 31/Jun or hour 25)."""
-    return F.when(text.rlike(LOG_TIME), _stamp(_time_parts(text)))
-
-
 def parse_log_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (),
                     matched: bool = True) -> DataFrame:
     """Parse access log lines.
@@ -64,14 +58,3 @@ def parse_log_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, .
         return stage3.filter(~ok).select(*keep, F.col("__line").alias(line_col))
     row = F.struct("host", "date_time", "path", "bytes")
     return stage3.select(*keep, F.explode(F.when(ok, F.array(row))).alias("__p")).select(*keep, "__p.*")
-
-
-def parse_log_line(line: Column) -> Column:
-    """A struct ``(host, date_time, path, bytes)``; null when the line does not match.
-    A single-column form for ad-hoc use; jobs use :func:`parse_log_lines`."""
-    fields = F.split(F.regexp_replace(line, LOG_LINE, "$1 $2 $4 $5"), " ")
-    date_time = log_time(F.get(fields, 1))
-    size = F.get(fields, 3).try_cast("bigint")
-    parsed = F.struct(F.get(fields, 0).alias("host"), date_time.alias("date_time"),
-                      F.get(fields, 2).alias("path"), size.alias("bytes"))
-    return F.when(line.rlike(LOG_LINE) & date_time.isNotNull() & size.isNotNull(), parsed)

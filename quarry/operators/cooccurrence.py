@@ -27,22 +27,22 @@ def _count_pairs():
     import numpy as np
     import pandas as pd
 
-    def _pairs_of_sorted(members: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All (i < j) pairs of rows that share a member; rows are sorted by member."""
+    def pairs_of_sorted(members: np.ndarray, groups: np.ndarray):
+        """All (i < j) pairs of rows that share a member, in runs of bounded length; rows
+        are sorted by member."""
         n = len(members)
-        if n < 2:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
         starts = np.r_[0, np.flatnonzero(members[1:] != members[:-1]) + 1]
         ends = np.r_[starts[1:], n]
-        end_of_row = np.repeat(ends, ends - starts)
-        after = end_of_row - np.arange(n) - 1
-        total = int(after.sum())
-        if total == 0:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        left = np.repeat(np.arange(n), after)
-        offsets = np.arange(total) - np.repeat(np.cumsum(after) - after, after)
-        right = left + offsets + 1
-        return groups[left], groups[right]
+        after = np.repeat(ends, ends - starts) - np.arange(n) - 1
+        upto = np.r_[0, np.cumsum(after)]
+        row = 0
+        while row < n:
+            stop = max(row + 1, int(np.searchsorted(upto, upto[row] + _FLUSH_PAIRS, "right")) - 1)
+            some = after[row:stop]
+            left = np.repeat(np.arange(row, stop), some)
+            right = left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(some) - some, some)
+            yield groups[left], groups[right]
+            row = stop
 
     def count(batches):
         buffered: list[np.ndarray] = []
@@ -58,29 +58,27 @@ def _count_pairs():
                                  "b": counts.index.get_level_values(1).to_numpy(np.int64),
                                  "n": counts.to_numpy(np.int64)})
 
+        def add(rows):
+            nonlocal size
+            for a, b in pairs_of_sorted(rows["member"].to_numpy(), rows["gidx"].to_numpy(np.int64)):
+                buffered.append((np.minimum(a, b), np.maximum(a, b)))
+                size += len(a)
+                if size >= _FLUSH_PAIRS:
+                    yield flush()
+                    size = 0
+
         for pdf in batches:
             if carry is not None:
                 pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
-            last = pdf["member"].iloc[-1]
-            complete = pdf["member"] != last
+            complete = pdf["member"] != pdf["member"].iloc[-1]
             carry = pdf[~complete]
-            done = pdf[complete]
-            if done.empty:
-                continue
-            a, b = _pairs_of_sorted(done["member"].to_numpy(), done["gidx"].to_numpy(np.int64))
-            if len(a):
-                buffered.append((np.minimum(a, b), np.maximum(a, b)))
-                size += len(a)
-            if size >= _FLUSH_PAIRS:
-                yield flush()
-                size = 0
+            if complete.any():
+                yield from add(pdf[complete])
         if carry is not None and len(carry):
-            a, b = _pairs_of_sorted(carry["member"].to_numpy(), carry["gidx"].to_numpy(np.int64))
-            if len(a):
-                buffered.append((np.minimum(a, b), np.maximum(a, b)))
-        if buffered:
+            yield from add(carry)
+        if size:
             yield flush()
     return count
 

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.materialize import materialize
+
 
 def _summaries(item_col: str, weight_col: str | None, k: int):
     import pandas as pd
@@ -58,8 +60,9 @@ def frequent_items(df: DataFrame, item_col: str, support: float,
     rows = df.select(*cols).filter(F.col(item_col).isNotNull())
     if weight_col is not None:
         rows = rows.filter(F.col(weight_col).isNotNull())
-    summaries = rows.mapInPandas(_summaries(item_col, weight_col, k),
-                                 "item string, weight bigint, is_total boolean")
+    # Both the total and the items are read from the summaries; stored, they cost one pass.
+    summaries = materialize(rows.mapInPandas(_summaries(item_col, weight_col, k),
+                                             "item string, weight bigint, is_total boolean"), "summaries")
     merged = summaries.groupBy("is_total", "item").agg(F.sum("weight").alias("weight"))
     total = merged.filter(F.col("is_total")).agg(F.sum("weight")).scalar()
     return (merged.filter(~F.col("is_total") & (F.col("weight") * 2 >= total * F.lit(support)))

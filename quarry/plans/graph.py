@@ -96,23 +96,24 @@ def bfs_distances(edges: DataFrame, source: int = 1, target: int | None = None,
     Round i adds the nodes at distance i. The search stops after ``max_hops`` rounds,
     after the round that reaches ``target``, or when a round adds nothing.
 
-    The edges are read once, partitioned by source node and kept for all rounds, so a
-    round shuffles only the frontier. Candidates are reduced to one row per node
+    The edges are worked out once and kept for all rounds, dealt out by both ends, so that
+    no partition holds all links of a hub. Candidates are reduced to one row per node
     (smallest parent) before they are checked against the known nodes, so a node linked
     from the whole frontier costs one row. Each round's new level is written under
     ``snapshots`` as the folder ``distance=i``; the known nodes after round i are the
-    folders ``distance <= i``, which is also how every round cuts its lineage.
+    folders ``distance <= i``, which is also how every round cuts its lineage. A folder
+    that exists already is refused, since levels of another search would mix with these.
     """
     spark = edges.sparkSession
     base = snapshots or new_work_path(spark, "bfs")
     links = (edges.filter(F.col("src") != F.col("dst")).select("src", "dst")
-                  .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
 
-    def write_level(level: DataFrame) -> None:
-        (level.select("node", "parent", "distance").write.mode("overwrite")
+    def write_level(level: DataFrame, mode: str = "overwrite") -> None:
+        (level.select("node", "parent", "distance").write.mode(mode)
               .option("partitionOverwriteMode", "dynamic").partitionBy("distance").parquet(base))
 
-    write_level(spark.createDataFrame([(source, None, 0)], PATH_SCHEMA))
+    write_level(spark.createDataFrame([(source, None, 0)], PATH_SCHEMA), mode="error")
     known = spark.read.parquet(base)
     try:
         for i in range(1, max_hops + 1):
@@ -144,13 +145,6 @@ def snapshot(known: DataFrame, round_no: int) -> DataFrame:
     return known.filter(F.col("distance") <= round_no)
 
 
-def format_path_lines(known: DataFrame) -> DataFrame:
-    """Lines 'node 3: source 1 , distance 1' of a search result."""
-    return known.select(F.format_string("node %d: source %s , distance %d", "node",
-                                        F.coalesce(F.col("parent").cast("string"), F.lit("-")),
-                                        "distance").alias("line"))
-
-
 BFS_DISTANCES_SQL = "WITH RECURSIVE " + _EDGES_SQL + """,
 links AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst),
 reach(node, distance) AS (

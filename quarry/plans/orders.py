@@ -43,8 +43,8 @@ def part_names_by_order(lineitem: DataFrame, part: DataFrame, keys: Keys | None
                  .agg(F.sort_array(F.collect_set("p_name")).alias("part_names")))
 
 
-def order_parts(orders: DataFrame, lineitem: DataFrame, part: DataFrame, keys: Keys) -> DataFrame:
-    """For the given order keys: each order's total price and part names, by key."""
+def order_parts(orders: DataFrame, lineitem: DataFrame, part: DataFrame, keys: Keys | None = None) -> DataFrame:
+    """For the given order keys, or all: each order's total price and part names, by key."""
     chosen = _keep_keys(orders.select("o_orderkey", "o_totalprice"), "o_orderkey", keys)
     names = part_names_by_order(lineitem, part, keys)
     return (chosen.join(names, chosen["o_orderkey"] == names["orderkey"])
@@ -58,15 +58,10 @@ def format_order_lines(result: DataFrame) -> DataFrame:
                                          F.array_join("part_names", ", ")).alias("line"))
 
 
-def all_order_keys(orders: DataFrame) -> DataFrame:
-    return orders.select(F.col("o_orderkey").alias("orderkey"))
-
-
 def run_order_parts(spark: SparkSession, data_dir: str, keys: Keys | None = None,
                     out: str | None = None) -> DataFrame:
-    """Looks up ``keys`` (every order key of the table when none are given)."""
-    orders, lineitem, part = load(spark, data_dir)
-    result = order_parts(orders, lineitem, part, keys if keys is not None else all_order_keys(orders))
+    """Looks up ``keys`` (every order of the table when none are given)."""
+    result = order_parts(*load(spark, data_dir), keys)
     if out:
         sinks.write_lines(format_order_lines(result), out)
     return result
@@ -111,7 +106,7 @@ SELECT o.*, n.part_names FROM orders o JOIN n ON n.k = o.o_orderkey
 """
 
 
-def order_parts_denorm(orders_parts: DataFrame, keys: Keys) -> DataFrame:
+def order_parts_denorm(orders_parts: DataFrame, keys: Keys | None = None) -> DataFrame:
     """The order-parts lookup answered from the denormalized table with no join: a key
     list is pushed into the scan as an ``IN`` filter."""
     chosen = _keep_keys(orders_parts, "o_orderkey", keys)
@@ -124,8 +119,7 @@ def run_order_parts_denorm(spark: SparkSession, data_dir: str, keys: Keys | None
                            table: str | None = None, out: str | None = None) -> DataFrame:
     """Reads the denormalized table (built first when no ``table`` is given)."""
     stored = read_store(spark, table) if table else run_orders_denormalize(spark, data_dir)
-    chosen = keys if keys is not None else stored.select(F.col("o_orderkey").alias("orderkey"))
-    result = order_parts_denorm(stored, chosen)
+    result = order_parts_denorm(stored, keys)
     if out:
         sinks.write_lines(format_order_lines(result), out)
     return result

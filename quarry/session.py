@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,16 +36,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, taken from ``spark.checkpoint.dir``.
 
     Iterative jobs cut their lineage there and jobs that must store an intermediate
-    table write it there. When the setting is missing and the session runs in local
-    mode a private temporary folder is used; on a cluster the setting is required,
-    because a machine-local folder is not visible to the other executors.
+    table write it there. When the setting is missing, a folder in the warehouse is used,
+    which executors share too.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
-        folder = tempfile.mkdtemp(prefix="quarry-")
+        folder = path_join(spark.conf.get("spark.sql.warehouse.dir"), "quarry-checkpoints")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()

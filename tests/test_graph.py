@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
+
 import os
 
 from pyspark.sql import types as T
@@ -61,3 +64,10 @@ def test_components_long_chain(spark):
     lines, _ = _edges(spark, [f"{i}: {i + 1}" for i in range(n, 0, -1)])
     got = {r.node: r.component for r in G.graph_components(lines).collect()}
     assert set(got.values()) == {1} and len(got) == n + 1
+
+
+def test_search_refuses_a_used_snapshot_folder(spark, tmp_out):
+    edges = spark.createDataFrame([(1, 2)], "src long, dst long")
+    G.bfs_distances(edges, snapshots=f"{tmp_out}/bfs")
+    with pytest.raises(AnalysisException):
+        G.bfs_distances(edges, snapshots=f"{tmp_out}/bfs")
