@@ -395,6 +395,47 @@ def run_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quantiles(load(spark, data_dir))
 
 
+def comment_score_histogram(comments: DataFrame, bounds: tuple[int, ...] = (-10, 0, 1, 2, 5, 10, 100, 1000)) -> DataFrame:
+    """Per forum, how many comments (latest snapshot per id) fall into each score band.
+
+    The ascending ``bounds`` cut all scores into bands, each from ``low`` (included, null
+    for the first band) to ``high`` (excluded, null for the last). Empty bands appear with
+    0. A forum costs one row per task in the shuffle, whatever its size.
+    """
+    latest = latest_snapshot(_non_null(comments, "subreddit", "score"))
+    edges = [None, *bounds, None]
+    bands = []
+    for band, (low, high) in enumerate(zip(edges, edges[1:])):
+        inside = F.lit(True) if low is None else F.col("score") >= low
+        inside = inside if high is None else inside & (F.col("score") < high)
+        bands.append(F.struct(F.lit(band).alias("band"), F.lit(low).cast("bigint").alias("low"),
+                              F.lit(high).cast("bigint").alias("high"), F.count_if(inside).alias("n_comments")))
+    return (latest.groupBy("subreddit").agg(F.count(F.lit(1)).alias("n"), F.array(*bands).alias("bands"))
+                  .select("subreddit", "n", F.inline("bands"))
+                  .select("subreddit", "band", "low", "high", "n_comments", (F.col("n_comments") / F.col("n")).alias("share")))
+
+
+def run_comment_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comment_score_histogram(load(spark, data_dir))
+
+
+COMMENT_SCORE_HISTOGRAM_SQL = """
+WITH latest AS (
+  SELECT subreddit, score FROM forum_comments WHERE subreddit IS NOT NULL AND score IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) = 1),
+bands(band, low, high) AS (
+  VALUES (0, NULL, -10), (1, -10, 0), (2, 0, 1), (3, 1, 2), (4, 2, 5), (5, 5, 10), (6, 10, 100),
+         (7, 100, 1000), (8, 1000, NULL)),
+counts AS (
+  SELECT subreddit, band, low, high, count(*) AS n,
+         count(*) FILTER (WHERE (low IS NULL OR score >= low) AND (high IS NULL OR score < high)) AS n_comments
+  FROM latest CROSS JOIN bands GROUP BY ALL)
+SELECT subreddit, band::INTEGER AS band, low::BIGINT AS low, high::BIGINT AS high, n_comments,
+       n_comments / n AS share
+FROM counts
+"""
+
+
 def comment_thread_depth(comments: DataFrame) -> DataFrame:
     """Depth of every comment (latest snapshot per id) in its thread: 1 under the thread
     itself, the parent's depth + 1 under a comment, null below a missing comment."""

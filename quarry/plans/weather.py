@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.topk import top_per_group
@@ -180,6 +180,37 @@ FROM d GROUP BY 1, 2
 """
 
 
+def station_anomalies(obs: DataFrame, threshold: int = 10) -> DataFrame:
+    """Days whose maximum temperature lies more than ``threshold`` °C above or below the
+    station's mean of that month. Departures are compared as whole numbers, so rounding
+    never decides; a window holds the days of one month of one station."""
+    month = Window.partitionBy("station", F.substring("date", 1, 6))
+    days = (usable(obs).filter(F.col("observation") == "TMAX")
+            .groupBy("station", "date").agg(F.max("value").cast("bigint").alias("value"))
+            .withColumns({"n": F.count(F.lit(1)).over(month), "total": F.sum("value").over(month)}))
+    apart = F.col("value") * F.col("n") - F.col("total")
+    return (days.filter(F.abs(apart) > F.lit(threshold * 10) * F.col("n"))
+                .select("station", "date", (F.col("value") / 10.0).alias("tmax"),
+                        (F.col("total") / F.col("n") / 10.0).alias("mean_tmax"),
+                        (apart / F.col("n") / 10.0).alias("departure")))
+
+
+def run_station_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_anomalies(load(spark, data_dir))
+
+
+STATION_ANOMALIES_SQL = """
+WITH d AS (SELECT DISTINCT station, date, value::BIGINT AS value FROM weather_obs
+           WHERE qflag IS NULL AND value IS NOT NULL AND observation = 'TMAX'),
+m AS (SELECT station, substr(date, 1, 6) AS month, count(*) AS n, sum(value)::BIGINT AS total
+      FROM d GROUP BY 1, 2)
+SELECT d.station, d.date, value / 10.0 AS tmax, total / n / 10.0 AS mean_tmax,
+       (value * n - total) / n / 10.0 AS departure
+FROM d JOIN m ON m.station = d.station AND m.month = substr(d.date, 1, 6)
+WHERE abs(value * n - total) > 100 * n
+"""
+
+
 def weather_quality_report(obs: DataFrame) -> DataFrame:
     """Per station and kind: all rows, flagged rows, rows without a value and repeated
     rows (rows equal in all eight columns to an earlier one; nulls compare equal).

@@ -23,6 +23,7 @@ CASES = [
     (comments.run_rows_to_threshold, comments.ROWS_TO_THRESHOLD_SQL),
     (comments.run_subreddit_author_overlap, comments.SUBREDDIT_AUTHOR_OVERLAP_SQL),
     (comments.run_comment_thread_depth, comments.COMMENT_THREAD_DEPTH_SQL),
+    (comments.run_comment_score_histogram, comments.COMMENT_SCORE_HISTOGRAM_SQL),
     (text.run_word_count, text.WORD_COUNT_SQL),
     (text.run_rebalance_files, text.REBALANCE_FILES_SQL),
     (graph.run_graph_edges, graph.GRAPH_EDGES_SQL),
@@ -60,6 +61,7 @@ CASES = [
     (weather.run_temp_range_sql, weather.TEMP_RANGE_SQL),
     (weather.run_weather_daily_wide, weather.WEATHER_DAILY_WIDE_SQL),
     (weather.run_station_monthly_tmax, weather.STATION_MONTHLY_TMAX_SQL),
+    (weather.run_station_anomalies, weather.STATION_ANOMALIES_SQL),
     (weather.run_weather_quality_report, weather.WEATHER_QUALITY_REPORT_SQL),
     (temperature.run_tmax_features, temperature.TMAX_FEATURES_SQL),
 ]
