@@ -3,7 +3,9 @@
 Centroids are fitted on a bounded sample. Every vector is stored in the list of its nearest
 centroid and, near a boundary, also in the lists of others that are almost as near. The
 nearest centroids are found with a neighbour graph that each task holds in memory. A query
-reads the lists of its nearest centroids, up to a ratio of the least distance.
+reads the lists of its nearest centroids. How many it takes to find most neighbours depends
+on the vectors and grows with the table, so it is measured on some of the queries, whose
+neighbours are looked for among all vectors.
 """
 
 from __future__ import annotations
@@ -26,9 +28,9 @@ LIST_ROWS = 200       # vectors in a list, about, before copies
 MOST_LISTS = 8_000
 COPIES = 6            # lists that hold a vector, at most
 COPY_RATIO = 1.15     # how much farther than the nearest centroid the others may be
-SEARCH_LISTS = 40     # lists that a query reads, at most
-LEAST_LISTS = 12
-SEARCH_RATIO = 1.6
+LEAST_LISTS = 12      # lists that a query reads, at least
+TRIAL_QUERIES = 256   # queries that the number of lists is measured on
+TRIAL_RECALL = 0.96   # share of their neighbours that must be in the lists read
 PART_ROWS = 4_000     # a longer list is searched in parts
 
 
@@ -66,6 +68,10 @@ class Centroids:
             score[:, 1:][wider[:, 1:] == wider[:, :-1]] = -3
             beam = wider
 
+    def order(self, queries: np.ndarray) -> np.ndarray:
+        """All centroids for each query, nearest first."""
+        return np.argsort(-(queries @ self.at.T), axis=1, kind="stable")
+
 
 def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> Centroids:
     """Spherical k-means; after each round the emptiest lists are moved into the fullest,
@@ -94,6 +100,43 @@ def _stack(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
+def _true_neighbours(points: DataFrame, ids: np.ndarray, trial: np.ndarray, k: int) -> DataFrame:
+    """``query`` (its place in ``trial``) and ``point``: the ``k`` nearest others of each
+    trial query among all ``points``, which are compared in blocks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score, point = np.zeros((len(trial), 0)), np.zeros((len(trial), 0), np.int64)
+        for whole in batches:
+            for i in range(0, len(whole), 4096):
+                block = whole.slice(i, 4096)
+                theirs = block.column(0).to_numpy()
+                score = np.concatenate([score, np.where(ids[:, None] == theirs, -2, trial @ unit(_stack(block.column(1))).T)], axis=1)
+                point = np.concatenate([point, np.broadcast_to(theirs, (len(trial), len(theirs)))], axis=1)
+                top = np.argsort(-score, axis=1)[:, :k]
+                score, point = np.take_along_axis(score, top, 1), np.take_along_axis(point, top, 1)
+        query, place = np.nonzero(score > -2)
+        yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(point[query, place]), pa.array(score[query, place])], ["query", "point", "score"])
+
+    best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "point"))
+    found = points.select("point", "embedding").mapInArrow(run, "query long, point long, score double")
+    return found.withColumn("turn", best).filter(F.col("turn") <= k).select("query", "point")
+
+
+def lists_to_read(centroids: Centroids, points: DataFrame, postings: DataFrame, asked: DataFrame, k: int) -> int:
+    """How many lists a query must read for ``TRIAL_RECALL``, measured on some of ``asked``."""
+    some = asked.orderBy(F.xxhash64("point", F.lit(1))).limit(TRIAL_QUERIES).toArrow()
+    if not len(some):
+        return 1
+    trial = unit(_stack(some.column("embedding")))
+    true = _true_neighbours(points, some.column("point").to_numpy(), trial, k)
+    held = postings.select("list", "point").join(F.broadcast(true), "point").toPandas()
+    turn = np.argsort(centroids.order(trial), axis=1)  # of each list, in the order in which a query reads them
+    held["turn"] = turn[held["query"], held["list"]]
+    first = np.sort(held.groupby(["query", "point"])["turn"].min())
+    reach = int(first[int(np.ceil(TRIAL_RECALL * len(first))) - 1]) + 1 if len(first) else 1
+    return min(max(reach, LEAST_LISTS), len(centroids.at))
+
+
 def nearest(vectors: DataFrame, queries, k: int = 5) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``: for each row of ``vectors``
     (``vec_id``, ``embedding``) that the condition ``queries`` picks, its ``k`` nearest others
@@ -123,22 +166,31 @@ def nearest(vectors: DataFrame, queries, k: int = 5) -> DataFrame:
     lists = int(min(max(1, total // LIST_ROWS), MOST_LISTS, max(1, len(sample) // 4)))
     centroids = fit_centroids(unit(sample), lists)
 
-    def assign(most: int, least: int, ratio: float):
+    def assign(choose, size: int):
+        """Repeat each vector for the lists that ``choose`` gives, ``size`` vectors at a time."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
-                for i in range(0, len(whole), 256):
-                    batch = whole.slice(i, 256)
-                    near, far = centroids.search(unit(_stack(batch.column(1))), most)
-                    row, place = np.nonzero((far <= ratio * far[:, :1] + 1e-9) | (np.arange(near.shape[1]) < least))
-                    yield pa.RecordBatch.from_arrays([pa.array(near[row, place].astype(np.int64)), *(c.take(pa.array(row)) for c in batch.columns)],
+                for i in range(0, len(whole), size):
+                    batch = whole.slice(i, size)
+                    row, of = choose(unit(_stack(batch.column(1))))
+                    yield pa.RecordBatch.from_arrays([pa.array(of.astype(np.int64)), *(c.take(pa.array(row)) for c in batch.columns)],
                                                      ["list", "point", "embedding"])
         return run
 
+    def to_hold(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        near, far = centroids.search(some, COPIES)
+        row, place = np.nonzero((far <= COPY_RATIO * far[:, :1] + 1e-9) | (np.arange(near.shape[1]) < 1))
+        return row, near[row, place]
+
+    def to_read(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.repeat(np.arange(len(some)), reach), centroids.order(some)[:, :reach].ravel()
+
     kind = f"list long, point long, embedding {dict(points.dtypes)['embedding']}"
-    postings = materialize(points.select("point", "embedding").mapInArrow(assign(COPIES, 1, COPY_RATIO), kind), "postings")
+    postings = materialize(points.select("point", "embedding").mapInArrow(assign(to_hold, 256), kind), "postings")
     parts = postings.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
-    asked = (points.join(own.select("point").distinct(), "point", "left_semi").select("point", "embedding")
-             .mapInArrow(assign(SEARCH_LISTS, LEAST_LISTS, SEARCH_RATIO), kind)
+    asked = points.join(own.select("point").distinct(), "point", "left_semi").select("point", "embedding")
+    reach = lists_to_read(centroids, points, postings, asked, k)
+    asked = (asked.mapInArrow(assign(to_read, 32), kind)
              .join(F.broadcast(parts), "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select("list", "part", "point", "embedding"))
     held = (postings.join(F.broadcast(parts), "list").withColumn("part", F.pmod(F.xxhash64("point"), F.col("parts")).cast("int"))

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from quarry.llm import nearest as search
 from quarry.llm.nearest import nearest
 
 
@@ -36,6 +37,17 @@ def test_recall(spark):
     assert hits >= 0.95 * 5 * len(want)
 
 
+def test_recall_with_many_lists(spark, monkeypatch):
+    """Evenly spread vectors in short lists, so that there are as many lists as in a large table."""
+    monkeypatch.setattr(search, "LIST_ROWS", 12)
+    x = np.random.default_rng(4).normal(size=(12_000, 64)).astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    got = found(nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(4), F.col("vec_id") % 20 == 0))
+    want = brute_force(rows, 5, lambda i: i % 20 == 0)
+    hits = sum(len({i for i, _ in got[q]} & {i for i, _ in want[q]}) for q in want)
+    assert hits >= 0.9 * 5 * len(want)
+
+
 def test_copies_ties_and_odd_vectors(spark):
     rows = [(i, [1.0, 2.0]) for i in range(40)] + [(i, [float(i), 1.0]) for i in range(40, 60)]
     odd = [(100, None), (150, [0.0, 0.0]), (200, [float("nan"), 1.0]), (250, [None, 1.0]), (300, [1.0]), (None, [1.0, 2.0]), (350, [float("inf"), 1.0])]
