@@ -8,6 +8,12 @@ source within less than one block of its share, at every point of the output.
 
 from __future__ import annotations
 
+import heapq
+from array import array
+from fractions import Fraction
+from math import lcm
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,26 +23,11 @@ from quarry.sources.readers import read_table
 #: Documents in a block, on average.
 BLOCK_DOCS = 64
 
-#: Slots, about, after which the schedule repeats; weights are rounded to shares of it.
-PERIOD = 2000
-
 #: Sources that are scheduled on their own; those with smaller weights share one more lane.
 MOST_SOURCES = 500
 
-#: Earliest deadline first over one period; `quota` has the blocks of each lane in it.
-SCHEDULE_SQL = """
-aggregate(
-  sequence(0, period - 1),
-  struct(transform(quota, q -> 0) AS done, array_repeat(0, 0) AS lanes),
-  (state, slot) -> transform(
-    array(array_min(filter(
-      transform(quota, (q, i) -> struct(
-        ceil((state.done[i] + 1) * period / q) AS deadline, i AS lane, floor(state.done[i] * period / q) AS release)),
-      block -> block.release <= slot)).lane),
-    lane -> struct(transform(state.done, (n, i) -> if(i = lane, n + 1, n)) AS done,
-                   concat(state.lanes, array(lane)) AS lanes))[0],
-  state -> state.lanes)
-"""
+#: Slots are not counted beyond this one, which only vanishing weights reach.
+LAST_SLOT = 1 << 62
 
 
 def tempered_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
@@ -45,18 +36,42 @@ def tempered_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
     return docs.groupBy("source").agg(F.pow(F.count("*").cast("double"), F.lit(power)).alias("weight"))
 
 
-def _lanes(weights: DataFrame) -> DataFrame:
-    """One row: ``lanes``, with each lane's source and whether it stands for all the rest,
-    ``quota``, its blocks per period, and ``period``."""
-    weights = weights.filter("weight > 0").select("source", F.col("weight").cast("double").alias("weight"))
-    named = weights.orderBy(F.desc("weight"), "source").limit(MOST_SOURCES)
-    rest = (weights.alias("w").join(F.broadcast(named).alias("n"), F.expr("w.source <=> n.source"), "left_anti")
-            .agg(F.sum("weight").alias("weight")).filter("weight IS NOT NULL"))
-    both = (named.select(F.lit(False).alias("rest"), "weight", "source")
-            .unionByName(rest.select(F.lit(True).alias("rest"), "weight", F.lit(None).cast("string").alias("source"))))
-    return (both.agg(F.array_sort(F.collect_list(F.struct("rest", "weight", "source"))).alias("lanes"), F.sum("weight").alias("total"))
-            .withColumn("quota", F.transform("lanes", lambda x: F.greatest(F.lit(1), F.round(x["weight"] / F.col("total") * PERIOD).cast("int"))))
-            .withColumn("period", F.expr("aggregate(quota, 0, (a, b) -> a + b)")).filter("period > 0"))
+def schedule(weights: list[float], blocks: list[int]) -> pa.Table:
+    """``lane``, ``block``, ``release``, ``deadline`` and ``slot`` of every block of the lanes
+    with a weight, by earliest deadline first.
+
+    Shares are exact fractions, so no error adds up. A slot stays empty if no block is
+    released. This runs in one process and takes 40 bytes for a block.
+    """
+    exact = [Fraction(w) for w in weights]
+    unit = lcm(*(w.denominator for w in exact))
+    share = [int(w * unit) for w in exact]
+    total = sum(share)
+    out = [array("q") for _ in range(5)]
+    waiting = [(0, lane, 0) for lane, w in enumerate(share) if w and blocks[lane]]
+    ready: list[tuple[int, int, int, int]] = []
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            release, lane, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (min(-(-(block + 1) * total // share[lane]), LAST_SLOT), lane, block, release))
+        deadline, lane, block, release = heapq.heappop(ready)
+        for column, value in zip(out, (lane, block, release, deadline, slot)):
+            column.append(value)
+        slot += 1
+        if block + 1 < blocks[lane]:
+            heapq.heappush(waiting, (min((block + 1) * total // share[lane], LAST_SLOT), lane, block + 1))
+    return pa.table([pa.array(memoryview(c) if len(c) else [], pa.int64()) for c in out], ["lane", "block", "release", "deadline", "slot"])
+
+
+def _sources(docs: DataFrame, weights: DataFrame) -> pa.Table:
+    """``source``, ``docs`` and ``weight`` of every source, heaviest first; 0 for no weight."""
+    weight = F.when((F.col("weight") > 0) & (F.col("weight") < float("inf")), F.col("weight").cast("double")).otherwise(0.0)
+    both = (docs.select("source", F.lit(1).alias("docs"), F.lit(0.0).alias("weight"))
+            .union(weights.select("source", F.lit(0), weight)))
+    return both.groupBy("source").agg(F.sum("docs").alias("docs"), F.sum("weight").alias("weight")).orderBy(F.desc("weight"), "source").toArrow()
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, block_docs: int = BLOCK_DOCS) -> DataFrame:
@@ -74,25 +89,21 @@ def mix_sources(docs: DataFrame, weights: DataFrame, block_docs: int = BLOCK_DOC
     does not depend on partitions. A null source is a source. Rows with equal ids share a
     block. An empty table gives an empty result. A column named ``mix`` is replaced.
     """
-    plan = materialize(_lanes(weights), "mixing-plan")
-    own = plan.select(F.posexplode("lanes").alias("lane", "of")).filter("NOT of.rest").select("of.source", "lane")
-    rest = plan.select(F.expr("if(exists(lanes, x -> x.rest), size(lanes) - 1, null)")).first()
-    order = plan.select("quota", "period", F.expr(SCHEDULE_SQL).alias("order"))
-    turn = F.size(F.filter(F.slice("order", 1, F.col("place")), lambda lane: lane == F.col("lane")))
-    places = materialize(order.select("*", F.posexplode("order").alias("place", "lane")).select("lane", turn.alias("turn"), "place"), "mixing-order")
+    spark = docs.sparkSession
+    sources = _sources(docs, weights)
+    size, weight = sources["docs"].to_pylist(), sources["weight"].to_pylist()
+    named = min(MOST_SOURCES, sum(w > 0 for w in weight))
+    shared = [named] * (len(size) - named)
+    blocks = [-(-n // block_docs) for n in [*size[:named], sum(size[named:])]]
+    lane = [*range(named), *shared]
+    lanes = materialize(spark.createDataFrame(pa.table({"source": sources["source"], "lane": pa.array(lane, pa.int64()),
+                                                        "blocks": pa.array([blocks[i] for i in lane], pa.int64())})), "mixing-lanes")
+    slots = materialize(spark.createDataFrame(schedule([*weight[:named], sum(weight[named:])], blocks)), "mixing-slots")
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "mix"]).alias("row"))
-    lane = F.coalesce("lane", F.lit(rest[0] if rest else None).cast("int")).alias("lane")
-    placed = rows.join(F.broadcast(own), F.col("row.source").eqNullSafe(F.col("source")), "left").select("row", lane)
-    blocks = (placed.groupBy("lane").agg(F.ceil(F.count("*") / block_docs).alias("blocks")).filter("lane IS NOT NULL")
-              .join(F.broadcast(plan.select(F.posexplode("quota").alias("lane", "quota"), "period")), "lane"))
-    block = F.pmod(F.xxhash64("row.doc_id"), F.col("blocks"))
-    mixed = (placed.join(F.broadcast(blocks), "lane", "left").withColumn("block", block)
-             .withColumn("turn", (F.col("block") % F.col("quota")).cast("int")).join(F.broadcast(places), ["lane", "turn"], "left"))
-    return mixed.select("row.*", F.struct(
-        "block", F.floor(F.col("block") * F.col("period") / F.col("quota")).alias("release"),
-        F.ceil((F.col("block") + 1) * F.col("period") / F.col("quota")).alias("deadline"),
-        (F.floor(F.col("block") / F.col("quota")) * F.col("period") + F.col("place")).alias("slot")).alias("mix"))
+    placed = (rows.join(lanes, F.col("row.source").eqNullSafe(F.col("source")), "left")
+              .select("row", "lane", F.pmod(F.xxhash64("row.doc_id"), F.col("blocks")).alias("block")))
+    return placed.join(slots, ["lane", "block"], "left").select("row.*", F.struct("block", "release", "deadline", "slot").alias("mix"))
 
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame, block_docs: int = BLOCK_DOCS) -> DataFrame:

@@ -31,6 +31,16 @@ def test_shares_hold_everywhere(spark):
             assert r["mix"]["release"] <= r["mix"]["slot"] < r["mix"]["deadline"]
 
 
+def test_shares_do_not_drift(spark):
+    """A source with one slot in 8,001 waits that long for its second block."""
+    sizes = {"often": 16_000, "seldom": 60}
+    docs = spark.createDataFrame([(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))], "doc_id long, source string")
+    weights = spark.createDataFrame([("often", 8000.0), ("seldom", 1.0)], "source string, weight double")
+    rows = mix_sources(docs, weights, block_docs=1).filter("source = 'seldom'").collect()
+    assert len(rows) == 60
+    assert all(r["mix"]["block"] * 8001 <= r["mix"]["slot"] < (r["mix"]["block"] + 1) * 8001 for r in rows)
+
+
 def test_order_and_columns(spark):
     docs = documents(spark)
     mixed = in_mixed_order(docs, tempered_weights(docs), block_docs=8)
