@@ -23,9 +23,6 @@ from quarry.sources.readers import read_table
 #: Documents in a block, on average.
 BLOCK_DOCS = 64
 
-#: Sources that are scheduled on their own; those with smaller weights share one more lane.
-MOST_SOURCES = 500
-
 #: Slots are not counted beyond this one, which only vanishing weights reach.
 LAST_SLOT = 1 << 62
 
@@ -81,8 +78,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, block_docs: int = BLOCK_DOC
     ``weights`` has ``source`` and ``weight``. Sorted by slot, any first part of the output
     has each source within less than one block of its share, as long as all sources have
     blocks left; the others then go on at their own pace. No document is left out or
-    repeated: those of sources without a lane (see MOST_SOURCES) share the last lane or, if
-    every weight has its own, have a null slot, to come last.
+    repeated: those of sources without a positive, finite weight have a null slot, to come last.
 
     Documents are dealt to the blocks of their source by a hash of their id, so blocks hold
     ``block_docs`` on average, no source is sorted or counted in one task, and the result
@@ -91,14 +87,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, block_docs: int = BLOCK_DOC
     """
     spark = docs.sparkSession
     sources = _sources(docs, weights)
-    size, weight = sources["docs"].to_pylist(), sources["weight"].to_pylist()
-    named = min(MOST_SOURCES, sum(w > 0 for w in weight))
-    shared = [named] * (len(size) - named)
-    blocks = [-(-n // block_docs) for n in [*size[:named], sum(size[named:])]]
-    lane = [*range(named), *shared]
-    lanes = materialize(spark.createDataFrame(pa.table({"source": sources["source"], "lane": pa.array(lane, pa.int64()),
-                                                        "blocks": pa.array([blocks[i] for i in lane], pa.int64())})), "mixing-lanes")
-    slots = materialize(spark.createDataFrame(schedule([*weight[:named], sum(weight[named:])], blocks)), "mixing-slots")
+    blocks = [-(-n // block_docs) for n in sources["docs"].to_pylist()]
+    lanes = materialize(spark.createDataFrame(pa.table({"source": sources["source"], "lane": pa.array(range(len(blocks)), pa.int64()),
+                                                        "blocks": pa.array(blocks, pa.int64())})), "mixing-lanes")
+    slots = materialize(spark.createDataFrame(schedule(sources["weight"].to_pylist(), blocks)), "mixing-slots")
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "mix"]).alias("row"))
     placed = (rows.join(lanes, F.col("row.source").eqNullSafe(F.col("source")), "left")

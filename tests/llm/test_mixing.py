@@ -41,6 +41,19 @@ def test_shares_do_not_drift(spark):
     assert all(r["mix"]["block"] * 8001 <= r["mix"]["slot"] < (r["mix"]["block"] + 1) * 8001 for r in rows)
 
 
+def test_each_of_many_sources_has_its_share(spark):
+    """Seven hundred sources, of which the last has no weight."""
+    share = {f"s{i}": 1 + i % 5 for i in range(699)} | {"none": 0}
+    docs = spark.createDataFrame([(i, s) for i, s in enumerate(s for s in share for _ in range(6))], "doc_id long, source string")
+    weights = spark.createDataFrame([(s, float(w)) for s, w in share.items()], "source string, weight double")
+    rows, total = mix_sources(docs, weights, block_docs=1).collect(), sum(share.values())
+    assert len(rows) == 4200 and {r["source"] for r in rows if r["mix"]["slot"] is None} == {"none"}
+    for r in rows:
+        if r["source"] != "none":
+            block, slot, w = r["mix"]["block"], r["mix"]["slot"], share[r["source"]]
+            assert block * total // w <= slot < -(-(block + 1) * total // w)
+
+
 def test_order_and_columns(spark):
     docs = documents(spark)
     mixed = in_mixed_order(docs, tempered_weights(docs), block_docs=8)
