@@ -16,13 +16,17 @@ from math import lcm
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.operators.materialize import materialize
 from quarry.sources.readers import read_table
 
-#: Documents in a block, on average.
+#: Documents in a block.
 BLOCK_DOCS = 64
 
+#: Documents, about, that are numbered together.
+BUCKET_DOCS = 256
+
 #: Slots are not counted beyond this one, which only vanishing weights reach.
 LAST_SLOT = 1 << 62
 
@@ -80,22 +84,38 @@ def mix_sources(docs: DataFrame, weights: DataFrame, block_docs: int = BLOCK_DOC
     blocks left; the others then go on at their own pace. No document is left out or
     repeated: those of sources without a positive, finite weight have a null slot, to come last.
 
-    Documents are dealt to the blocks of their source by a hash of their id, so blocks hold
-    ``block_docs`` on average, no source is sorted or counted in one task, and the result
-    does not depend on partitions. A null source is a source. Rows with equal ids share a
-    block. An empty table gives an empty result. A column named ``mix`` is replaced.
+    Each source's documents are numbered by a hash of their id, and every ``block_docs`` of
+    them are a block; only the last one may hold fewer. They are numbered within small
+    buckets of hashes, so no source is sorted or counted in one task, and the result does not
+    depend on partitions, except for which of the rows with equal ids comes first. A null
+    source is a source. An empty table gives an empty result. A column named ``mix`` is
+    replaced.
     """
     spark = docs.sparkSession
     sources = _sources(docs, weights)
-    blocks = [-(-n // block_docs) for n in sources["docs"].to_pylist()]
-    lanes = materialize(spark.createDataFrame(pa.table({"source": sources["source"], "lane": pa.array(range(len(blocks)), pa.int64()),
-                                                        "blocks": pa.array(blocks, pa.int64())})), "mixing-lanes")
+    size = sources["docs"].to_pylist()
+    blocks = [-(-n // block_docs) for n in size]
+    lanes = materialize(spark.createDataFrame(pa.table({"source": sources["source"], "lane": pa.array(range(len(size)), pa.int64()),
+                                                        "buckets": pa.array([-(-n // BUCKET_DOCS) for n in size], pa.int64())})), "mixing-lanes")
     slots = materialize(spark.createDataFrame(schedule(sources["weight"].to_pylist(), blocks)), "mixing-slots")
 
+    def placed(rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64("row.doc_id"), F.col("buckets")).alias("bucket")
+        return rows.join(lanes, F.col("row.source").eqNullSafe(F.col("source")), "left").select("row", "lane", bucket)
+
+    # The blocks that each bucket's documents fall into, and the documents before it.
+    counts = placed(docs.select(F.struct("doc_id", "source").alias("row"))).groupBy("lane", "bucket").agg(F.count("*").alias("held"))
+    ahead = F.sum("held").over(Window.partitionBy("lane").orderBy("bucket")) - F.col("held")
+    reach = F.sequence(F.floor(F.col("ahead") / block_docs), F.floor((F.col("ahead") + F.col("held") - 1) / block_docs))
+    buckets = materialize(counts.withColumn("ahead", ahead).withColumn("block", F.explode(reach)).join(slots, ["lane", "block"], "left")
+                          .groupBy("lane", "bucket", "ahead")
+                          .agg(F.array_sort(F.collect_list(F.struct("block", "release", "deadline", "slot"))).alias("blocks")), "mixing-buckets")
+
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "mix"]).alias("row"))
-    placed = (rows.join(lanes, F.col("row.source").eqNullSafe(F.col("source")), "left")
-              .select("row", "lane", F.pmod(F.xxhash64("row.doc_id"), F.col("blocks")).alias("block")))
-    return placed.join(slots, ["lane", "block"], "left").select("row.*", F.struct("block", "release", "deadline", "slot").alias("mix"))
+    turn = F.row_number().over(Window.partitionBy("lane", "bucket").orderBy(F.xxhash64("row.doc_id", F.lit(1)), "row.doc_id"))
+    place = F.floor((F.col("ahead") + F.col("turn") - 1) / block_docs) - F.floor(F.col("ahead") / block_docs)
+    return (placed(rows).withColumn("turn", turn).join(buckets, ["lane", "bucket"], "left")
+            .select("row.*", F.get("blocks", place.cast("int")).alias("mix")))
 
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame, block_docs: int = BLOCK_DOCS) -> DataFrame:

@@ -54,6 +54,13 @@ def test_each_of_many_sources_has_its_share(spark):
             assert block * total // w <= slot < -(-(block + 1) * total // w)
 
 
+def test_blocks_are_full(spark):
+    docs = documents(spark)
+    sizes = Counter(r["source"] for r in docs.collect())
+    held = Counter((r["source"], r["mix"]["block"]) for r in mix_sources(docs, tempered_weights(docs), block_docs=50).collect())
+    assert held == {(s, b): min(50, n - 50 * b) for s, n in sizes.items() for b in range(-(-n // 50))}
+
+
 def test_order_and_columns(spark):
     docs = documents(spark)
     mixed = in_mixed_order(docs, tempered_weights(docs), block_docs=8)
