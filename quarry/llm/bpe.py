@@ -289,9 +289,10 @@ def _send(spark: SparkSession, docs: DataFrame, tokenizer: str) -> tuple[str, st
     return os.path.basename(tokenizer), name
 
 
-def encode(docs: DataFrame, tokenizer: str, with_decoded: bool = False) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, with_decoded: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` of each document: its token ids, packed as
     little-endian unsigned 32-bit integers; with ``decoded``, the text that they decode to.
+    The columns named in ``keep`` come last, as they are.
 
     ``tokenizer`` is the path of a byte-level BPE file of the tokenizers library. Strings
     of its added tokens, such as ``<|endoftext|>``, become those tokens, and no others are
@@ -299,7 +300,8 @@ def encode(docs: DataFrame, tokenizer: str, with_decoded: bool = False) -> DataF
     included; other columns play no part.
     """
     names = _send(docs.sparkSession, docs, tokenizer)
-    schema = "doc_id long, n_tokens long, ids binary" + ", decoded string" * with_decoded
+    kinds = dict(docs.dtypes)
+    schema = "doc_id long, n_tokens long, ids binary" + ", decoded string" * with_decoded + "".join(f", `{c}` {kinds[c]}" for c in keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(*names)
@@ -310,9 +312,10 @@ def encode(docs: DataFrame, tokenizer: str, with_decoded: bool = False) -> DataF
                 ids = codec.encode([t or "" for t in part.column(1).to_pylist()])
                 out = [part.column(0), pa.array([*map(len, ids)], pa.int64()), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())]
                 out += [pa.array([codec.decode(x) for x in ids], pa.string())] * with_decoded
-                yield pa.RecordBatch.from_arrays(out, ["doc_id", "n_tokens", "ids", "decoded"][:len(out)])
+                names_out = [*["doc_id", "n_tokens", "ids", "decoded"][:len(out)], *keep]
+                yield pa.RecordBatch.from_arrays([*out, *part.columns[2:]], names_out)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text", *[f"`{c}`" for c in keep]).mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
