@@ -19,7 +19,9 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = {*"area base br col embed hr img input link meta source track wbr".split()}
 RAW = {*"script style textarea title xmp iframe noembed noframes".split()}
-UNSEEN = {*"head script style template noscript title iframe noembed noframes datalist object audio video canvas svg select".split()}
+UNSEEN = {*"head script style template noscript title iframe noembed noframes datalist object audio video canvas".split()}
+#: Parts of a drawing that only show where others use them.
+UNDRAWN = {*"defs symbol clippath mask marker pattern".split()}
 BLOCK = {*("address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
            "header hgroup hr html legend li main menu nav ol p pre search section summary table ul tr caption thead tbody tfoot").split()}
 SPACED = {*"p h1 h2 h3 h4 h5 h6 blockquote ul ol dl table pre figure hr".split()}
@@ -39,6 +41,7 @@ class Node:
     hidden: bool = False
     start: int = 1
     children: list[Node | str] = field(default_factory=list)
+    attributes: dict[str, str] = field(default_factory=dict)
 
 
 def parse(page: str) -> Node:
@@ -71,6 +74,7 @@ def parse(page: str) -> Node:
         node = Node(tag, tag in UNSEEN)
         if token[3].strip():
             attributes = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(token[3])}
+            node.attributes = attributes
             node.hidden |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
             if tag == "ol" and re.fullmatch(r"-?\d{1,9}", attributes.get("start", "")):
                 node.start = int(attributes["start"])
@@ -79,7 +83,7 @@ def parse(page: str) -> Node:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.I).search(page, at)
             node.children.append(page[at:end.start() if end else size])
             at = end.end() if end else size
-        elif tag not in VOID:
+        elif tag not in VOID and not (token[3].endswith("/") and (tag == "svg" or any(n.tag == "svg" for n in stack))):
             if len(stack) < 400:  # deeper elements are taken as siblings, as browsers do
                 stack.append(node)
     if at < size:
@@ -115,9 +119,32 @@ class _Lines:
         self.lines.extend(lines)
 
 
+def _inside(node: Node, tags: set[str], but: set[str]) -> list[Node]:
+    """The outermost elements of the given kinds, without those in hidden ones or in ``but``."""
+    found = []
+    for child in node.children:
+        if not isinstance(child, str) and not child.hidden and child.tag not in but:
+            found += [child] if child.tag in tags else _inside(child, tags, but)
+    return found
+
+
+def _shown(node: Node) -> list[Node | str]:
+    """What shows of an element: of a menu the chosen option, of a drawing its labels."""
+    if node.tag == "svg":
+        return [part for label in _inside(node, {"text", "foreignobject"}, UNDRAWN) for part in (label, " ")]
+    if node.tag != "select":
+        return node.children
+    options = _inside(node, {"option"}, set())
+    if "multiple" not in node.attributes and node.attributes.get("size", "1") in ("", "0", "1"):
+        chosen = [o for o in options if "selected" in o.attributes][-1:]
+        options = chosen or [o for o in options if "disabled" not in o.attributes][:1]
+    texts = [o.attributes.get("label") or _SPACE.sub(" ", _all_text(o)).strip() for o in options]
+    return [part for text in texts for part in (Node("br"), text)][1:]
+
+
 def _lay_out(node: Node, out: _Lines) -> None:
     number = node.start
-    for child in node.children:
+    for child in _shown(node):
         if isinstance(child, str):
             out.text(child)
         elif child.hidden:
@@ -146,7 +173,7 @@ def _lay_out(node: Node, out: _Lines) -> None:
 
 
 def _all_text(node: Node) -> str:
-    return "".join(c if isinstance(c, str) else "\n" if c.tag == "br" else "" if c.hidden else _all_text(c) for c in node.children)
+    return "".join(c if isinstance(c, str) else "\n" if c.tag == "br" else "" if c.hidden else _all_text(c) for c in _shown(node))
 
 
 def _block(node: Node) -> list[str]:

@@ -13,6 +13,10 @@ CASES = [
     ("<pre>a\n  b</pre>", "a\n  b"),
     ("1 < 2 <b", "1 < 2 <b"),
     ("</p></td>text<td>cell", "text\ncell"),
+    ("Size <select><option>S<option selected>M &amp; L<option>XL</select> left", "Size M & L left"),
+    ("<select><option disabled>Pick<optgroup label=g><option>one</option></optgroup><option>two</select>", "one"),
+    ("<select multiple><option>a<option>b</select>", "a\nb"),
+    ("<p>Plan: <svg><title>t</title><defs/><rect/><text x=1>North<tspan> wing</tspan></text><text>South</text></svg>end", "Plan: North wing South end"),
     ("", ""), (None, ""),
     ("<div>" * 3000 + "deep", "deep"),
 ]
