@@ -49,12 +49,46 @@ def build_record(kind: str, record_id: str, fields: list[tuple[str, str | None]]
     return head.encode() + content + b"\r\n\r\n"
 
 
+def _unchunk(body: bytes) -> bytes:
+    """A chunked body put together. Some archives keep the header but store the plain body,
+    which is returned as it is; of a truncated one, what there is."""
+    parts, at = [], 0
+    while at < len(body):
+        size = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\n]*)?\r?\n").match(body, at)
+        if not size:
+            return body
+        length = int(size[1], 16)
+        if not length:
+            break
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length
+        at += 2 if body[at:at + 2] == b"\r\n" else body[at:at + 1] == b"\n"
+    return b"".join(parts)
+
+
+def _undo(coding: str, body: bytes) -> bytes | None:
+    """The body before ``coding`` was applied, or None if it can't be read."""
+    try:
+        if coding == "chunked":
+            return _unchunk(body)
+        if coding in ("gzip", "x-gzip"):
+            return gzip.decompress(body)
+        if coding == "deflate" and body:
+            try:
+                return zlib.decompress(body)
+            except zlib.error:  # many servers leave out the zlib header
+                return zlib.decompress(body, -zlib.MAX_WBITS)
+    except (OSError, EOFError, zlib.error):
+        return None
+    return None if coding in ("br", "zstd", "compress", "x-compress") else body
+
+
 def _body_text(fields: list[tuple[str, str]], body: bytes) -> str | None:
     """The text of an HTTP body, or None if it isn't text."""
-    if (field(fields, "Content-Encoding") or "").lower() in ("gzip", "x-gzip"):
-        try:
-            body = gzip.decompress(body)
-        except (OSError, EOFError, zlib.error):
+    codings = [c.strip().lower() for name in ("Content-Encoding", "Transfer-Encoding") for c in (field(fields, name) or "").split(",")]
+    for coding in reversed(codings):  # the last one was applied last
+        body = _undo(coding, body)
+        if body is None:
             return None
     kind = (field(fields, "Content-Type") or "text/html").lower()
     charset = re.search(r"charset=[\"']?([\w.:-]+)", kind)
@@ -94,7 +128,8 @@ def derivatives(records: DataFrame) -> DataFrame:
     ``records`` has the column ``record``, the bytes of one uncompressed WARC record. The
     result has one row per derived record: its id, type, the response it refers to, the
     target, the digest of its content, its text (conversions only) and its own bytes, ready
-    to be appended to a WARC file. Responses that are not text have metadata only. Other
+    to be appended to a WARC file. Responses that are not text, or are
+    packed in a way that can't be undone here, have metadata only. Other
     record types, malformed records and nulls give no rows; a repeated response gives
     repeated rows; other columns play no part.
     """

@@ -2,8 +2,9 @@
 
 import gzip
 import json
+import zlib
 
-from quarry.llm.warc import build_record, derivatives, digest, field, parse_headers
+from quarry.llm.warc import build_record, derivatives, derive, digest, field, parse_headers
 
 
 def response(number, body, headers="Content-Type: text/html\r\nX-Own: a: b", kind="response"):
@@ -30,3 +31,13 @@ def test_derivatives_are_linked(spark):
     assert about["source-headers"] == [["Content-Type", "text/html"], ["X-Own", "a: b"]]
     assert about["conversion"] == by["<urn:uuid:1>", "conversion"]["record_id"]
     assert about["source-payload-digest"] == digest("<p>Zoë</p>".encode())
+
+
+def test_transfer_and_content_encodings():
+    page = b"<p>Some words of a page"
+    chunked = lambda body: b"".join(b"%x;a=b\r\n%s\r\n" % (len(body[i:i + 9]), body[i:i + 9]) for i in range(0, len(body), 9)) + b"0\r\n\r\n"
+    bare = zlib.compressobj(wbits=-15)
+    for body, headers in [(chunked(page), "Transfer-Encoding: chunked"), (page, "Transfer-Encoding: chunked"),
+                          (chunked(gzip.compress(page)), "Content-Encoding: gzip\r\nTransfer-Encoding: chunked"),
+                          (zlib.compress(page), "Content-Encoding: deflate"), (bare.compress(page) + bare.flush(), "Content-Encoding: deflate")]:
+        assert [row[5] for row in derive(response(1, body, headers))] == [None, "Some words of a page"]
