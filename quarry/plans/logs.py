@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.logs import parse_log_lines
+from quarry.functions.logs import ANSWER_LINE, parse_log_lines
 from quarry.functions.stats import pearson
 from quarry.operators.topk import top_k
 from quarry.session import new_work_path
@@ -243,3 +243,31 @@ def log_approx_distinct_hosts(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def run_log_approx_distinct_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_approx_distinct_hosts(load(spark, data_dir))
+
+
+def log_status_summary(lines: DataFrame) -> DataFrame:
+    """Requests and bytes per day (as written, zone ignored) and class of HTTP status, such
+    as ``4xx``. Answers whose size is written as ``-`` count too, with 0 bytes."""
+    rows = parse_log_lines(lines, pattern=ANSWER_LINE, fields=("date_time", "status", "bytes"))
+    status_class = F.concat(F.substring("status", 1, 1), F.lit("xx"))
+    return (rows.groupBy(F.to_date("date_time").alias("day"), status_class.alias("status_class"))
+                .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes")))
+
+
+def run_log_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_status_summary(load(spark, data_dir))
+
+
+_ANSWER_LINE_RE = _LOG_LINE_RE.replace("[0-9]+ ([0-9]+)\\z", "([0-9]+) ([0-9]+|-)\\z")
+
+LOG_STATUS_SUMMARY_SQL = f"""
+WITH m AS (
+  SELECT regexp_extract(line, '{_ANSWER_LINE_RE}', ['host', 'time', 'method', 'path', 'status', 'bytes']) AS g
+  FROM access_lines WHERE regexp_matches(line, '{_ANSWER_LINE_RE}')),
+p AS (
+  SELECT CASE WHEN regexp_matches(g.time, '{_LOG_TIME_RE}') THEN try_strptime(g.time, '%d/%b/%Y:%H:%M:%S') END AS date_time,
+         g.status[1] || 'xx' AS status_class, CASE WHEN g.bytes = '-' THEN 0 ELSE TRY_CAST(g.bytes AS BIGINT) END AS bytes
+  FROM m)
+SELECT CAST(date_time AS DATE) AS day, status_class, count(*) AS requests, sum(bytes)::BIGINT AS bytes
+FROM p WHERE date_time IS NOT NULL AND bytes IS NOT NULL GROUP BY 1, 2
+"""

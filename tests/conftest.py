@@ -13,7 +13,7 @@ from quarry.session import build_session
 
 TABLES = ["forum_comments", "pagecounts", "weather_obs", "tmax_daily", "access_lines",
           "graph_links", "point_messages", "colour_words", "corpus_lines",
-          "orders", "lineitem", "part"]
+          "orders", "lineitem", "part", "visit_lines"]
 
 
 # Python workers started by Spark import the package from the repository root.

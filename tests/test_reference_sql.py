@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import colours, comments, graph, logs, orders, pageviews, temperature, text, weather
+from quarry.plans import colours, comments, graph, logs, orders, pageviews, temperature, text, visits, weather
 from quarry.streaming import jobs as streams
 from tests.compare import assert_same
 from tests.conftest import duck
@@ -38,6 +38,8 @@ CASES = [
     (logs.run_log_total_bytes, logs.LOG_TOTAL_BYTES_SQL),
     (logs.run_log_hourly_traffic, logs.LOG_HOURLY_TRAFFIC_SQL),
     (logs.run_log_top_paths, logs.LOG_TOP_PATHS_SQL),
+    (logs.run_log_status_summary, logs.LOG_STATUS_SUMMARY_SQL),
+    (visits.run_visitor_sessions, visits.VISITOR_SESSIONS_SQL),
     (orders.run_order_parts, orders.ORDER_PARTS_SQL),
     (orders.run_orders_denormalize, orders.ORDERS_DENORMALIZE_SQL),
     (orders.run_order_parts_denorm, orders.ORDER_PARTS_SQL),
