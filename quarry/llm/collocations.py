@@ -28,7 +28,7 @@ from quarry.operators.materialize import materialize
 from quarry.sources.readers import read_table
 
 #: N-grams that are sorted and counted together.
-SORTED_GRAMS = 1 << 20
+SORTED_GRAMS = 1 << 18
 
 #: Bits of the sieve of frequent phrases, at most. A fuller sieve lets more rare phrases
 #: through to be counted, and none is lost.

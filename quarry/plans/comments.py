@@ -8,13 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.text import words
 from quarry.functions.timeconv import epoch_text_to_ntz
 from quarry.operators.cooccurrence import shared_member_counts
 from quarry.operators.forest import forest_depths
 from quarry.operators.latest import latest_per_key
 from quarry.operators.materialize import materialize
 from quarry.operators.running import mean_of_non_null, rows_to_threshold
-from quarry.operators.topk import first_per_group
+from quarry.operators.topk import first_per_group, top_n_per_group
 from quarry.session import new_work_path
 from quarry.sources.readers import read_comments, table_path
 from quarry.sources import sinks
@@ -469,3 +470,32 @@ COMMENT_LOAD_SQL = """
 SELECT * FROM forum_comments
 WHERE subreddit IS NOT NULL AND score IS NOT NULL AND author IS NOT NULL
 """
+
+
+# --- words of a forum ------------------------------------------------------------------
+
+#: Bodies that stand for a comment that is gone.
+REMOVED_BODIES = ["[deleted]", "[removed]"]
+
+
+def subreddit_keywords(comments: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` words that set each forum's comments apart: ``subreddit``, ``rank``, ``word``,
+    ``occurrences`` and ``score`` = occurrences * ln(forums with words / forums with this word).
+
+    Each comment counts once, by its latest snapshot; words are those of a word count. Words
+    found in every forum score 0 and are left out. Ties go by the word's bytes.
+    """
+    said = latest_snapshot(_non_null(comments, "subreddit", "body").select("id", "retrieved_on", "subreddit", "body"))
+    said = said.filter(~F.col("body").isin(REMOVED_BODIES))
+    counts = materialize(said.select("subreddit", F.explode(words(F.col("body"))).alias("word"))
+                         .groupBy("subreddit", "word").agg(F.count("*").alias("occurrences")), "forum-words")
+    forums = counts.select("subreddit").distinct().count()
+    spread = counts.groupBy("word").agg(F.count("*").alias("forums")).filter(F.col("forums") < forums)
+    score = F.round(F.col("occurrences") * F.log(F.lit(forums) / F.col("forums")), 6)
+    scored = counts.join(spread, "word").withColumn("score", score).filter("score != 0")
+    best = top_n_per_group(scored, ["subreddit"], [F.desc("score"), F.asc("word")], k)
+    return best.select("subreddit", "rank", "word", "occurrences", "score")
+
+
+def run_subreddit_keywords(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return subreddit_keywords(load(spark, data_dir), k)

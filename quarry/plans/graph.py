@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.graph import line_node, line_targets
 from quarry.operators.components import connected_components
-from quarry.operators.materialize import materialize
+from quarry.operators.materialize import WorkTables, materialize
 from quarry.session import new_work_path
 from quarry.sources import sinks
 from quarry.sources.readers import read_table
@@ -242,3 +242,53 @@ walk(node, label) AS (
   SELECT u.b, w.label FROM walk w JOIN und u ON u.a = w.node)
 SELECT node, min(label) AS component FROM walk GROUP BY node
 """
+
+
+# --- importance ------------------------------------------------------------------------
+
+#: Links of a node that are kept in one row.
+LINK_ROW = 1000
+
+
+def page_rank(lines: DataFrame, damping: float = 0.85, error: float = 0.01) -> DataFrame:
+    """``node`` and ``rank``: how much of a walk's time is spent at each node, if the walk
+    follows a random link with probability ``damping`` and otherwise, or where there is
+    none, goes on from any node.
+
+    Every rank lies within the relative ``error`` of the exact one. A step maps ranks x to
+    T(x), which never falls when x rises, and adds at least b = (1 - damping) / N to each. If no rank
+    changes by more than ``error`` * b in a step, then x / (1 - error) can only fall and
+    x / (1 + error) can only rise under T, so the exact ranks lie between them.
+
+    A node's links lie in rows of up to LINK_ROW, so those of a hub can be spread over tasks,
+    and what a node receives is added up inside each task first. Each step is stored, and the
+    one before it dropped.
+    """
+    tables = WorkTables(lines.sparkSession, "page-rank")
+    edges = tables.store(graph_edges(lines), "edges")
+    degrees = edges.groupBy("src").agg(F.count("*").alias("links"))
+    part = F.pmod(F.xxhash64("dst"), F.floor(F.col("links") / LINK_ROW) + 1)
+    links = tables.store(edges.join(degrees, "src").groupBy("src", "links", part.alias("part")).agg(F.collect_list("dst").alias("to"))
+                         .select("src", "links", "to"), "links")
+    nodes = line_nodes(lines).union(edges.select("src")).union(edges.select("dst")).distinct()
+    nodes = tables.store(nodes.join(degrees, nodes["node"] == degrees["src"], "left").select("node", F.col("links").isNull().alias("end")), "nodes")
+    n = nodes.count()
+    least, change, step = (1 - damping) / max(n, 1), float("inf"), 0
+    ranks = tables.store(nodes.withColumn("rank", F.lit(1.0 / max(n, 1))), "ranks-0")
+    while n and change > error * least:
+        at_ends = ranks.filter("end").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+        given = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+                 .select(F.explode("to").alias("node"), (F.col("rank") / F.col("links")).alias("given"),
+                         F.lit(None).cast("boolean").alias("end"), F.lit(None).cast("double").alias("before")))
+        both = given.unionByName(ranks.select("node", F.lit(0.0).alias("given"), "end", F.col("rank").alias("before")))
+        rank = F.lit(least) + damping * (F.sum("given") + at_ends / n)
+        step += 1
+        ranks = tables.store(both.groupBy("node").agg(rank.alias("rank"), F.max("end").alias("end"), F.max("before").alias("before")), f"ranks-{step}")
+        tables.drop(f"ranks-{step - 1}")
+        change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("before")))).first()[0]
+    tables.drop("edges", "links", "nodes")
+    return ranks.select("node", "rank")
+
+
+def run_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_rank(load(spark, data_dir))

@@ -3,11 +3,12 @@ totals and the pages with the largest share of all views."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.pageviews import DIGITS, day_of_hour, fields, hour_of_file, is_ordinary_english
+from quarry.functions.pageviews import DIGITS, day_of_hour, fields, hour_of_file, hour_start, hour_text, is_ordinary_english
 from quarry.operators.heavy_hitters import frequent_items
+from quarry.operators.materialize import materialize
 from quarry.operators.topk import first_per_group, top_n_per_group, top_per_group
 from quarry.session import new_work_path
 from quarry.sources import sinks
@@ -255,3 +256,53 @@ def approx_top_pages(lines: DataFrame, support: float = 0.001) -> DataFrame:
 
 def run_approx_top_pages(spark: SparkSession, data_dir: str, support: float = 0.001) -> DataFrame:
     return approx_top_pages(load(spark, data_dir), support)
+
+
+# --- change from hour to hour ----------------------------------------------------------
+
+def page_hourly_trend(lines: DataFrame) -> DataFrame:
+    """How the views of each ordinary English title changed from one clock hour to the next:
+    ``hour`` (the later one), ``title``, ``previous_views``, ``views``, ``change`` and
+    ``rank`` within the hour, greatest change first; ties share a rank.
+
+    Hours are compared when both have a usable line of any language. A title without views
+    in one of them counts 0 there.
+
+    An hour's titles are never put in order. Each change is ranked once, with the number of
+    titles that share it, and all changes that occur are far fewer than titles: k different
+    ones take about k * k / 4 views.
+    """
+    views = page_views(lines).withColumn("start", hour_start(F.col("hour"))).filter("start IS NOT NULL")
+    hours = materialize(views.select("start").distinct(), "hours")
+    later = F.expr("start + INTERVAL 1 HOUR")
+    compared = hours.join(hours.select(later.alias("start")), "start", "left_semi")
+    per_title = ordinary_english(views).groupBy("start", "title").agg(F.sum("views").alias("seen"))
+    sides = F.array(F.struct("start", F.lit(0).cast("bigint").alias("previous"), F.col("seen").alias("views")),
+                    F.struct(later.alias("start"), F.col("seen").alias("previous"), F.lit(0).cast("bigint").alias("views")))
+    trend = (per_title.select("title", F.explode(sides).alias("side")).select("title", "side.*")
+             .groupBy("start", "title").agg(F.sum("previous").alias("previous_views"), F.sum("views").alias("views"))
+             .join(compared, "start", "left_semi").withColumn("change", F.col("views") - F.col("previous_views")))
+    trend = materialize(trend, "hourly-changes")
+    greater = Window.partitionBy("start").orderBy(F.desc("change")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (trend.groupBy("start", "change").agg(F.count("*").alias("titles"))
+             .select("start", "change", (F.coalesce(F.sum("titles").over(greater), F.lit(0)) + 1).alias("rank")))
+    return (trend.join(ranks, ["start", "change"])
+            .select(hour_text(F.col("start")).alias("hour"), "title", "previous_views", "views", "change", "rank"))
+
+
+def run_page_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_hourly_trend(load(spark, data_dir))
+
+
+PAGE_HOURLY_TREND_SQL = "WITH " + _USABLE_SQL + """,
+hours AS (SELECT DISTINCT hour, try_strptime(hour, '%Y%m%d-%H') AS t FROM usable WHERE try_strptime(hour, '%Y%m%d-%H') IS NOT NULL),
+pairs AS (SELECT b.hour, a.hour AS before FROM hours a JOIN hours b ON b.t = a.t + INTERVAL 1 HOUR),
+v AS (SELECT hour, title, sum(views) AS n FROM english GROUP BY hour, title),
+c AS (
+  SELECT p.hour, v.title, CASE WHEN v.hour = p.before THEN n ELSE 0 END AS previous, CASE WHEN v.hour = p.hour THEN n ELSE 0 END AS now
+  FROM pairs p JOIN v ON v.hour IN (p.hour, p.before)),
+t AS (SELECT hour, title, sum(previous)::BIGINT AS previous_views, sum(now)::BIGINT AS views FROM c GROUP BY hour, title)
+SELECT hour, title, previous_views, views, views - previous_views AS change,
+       rank() OVER (PARTITION BY hour ORDER BY views - previous_views DESC) AS rank
+FROM t
+"""

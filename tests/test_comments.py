@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import comments as C
@@ -232,3 +235,27 @@ def test_sliced_broadcast_equals_the_shuffle_join(spark, odd_dir):
     table = C.load(spark, odd_dir)
     rows = lambda df: sorted(map(str, df.collect()))
     assert rows(C.relative_score_broadcast(table, slice_forums=7)) == rows(C.relative_score(table))
+
+
+def _plain_keywords(rows, k):
+    """The same scores from a plain count; ``rows`` are the latest snapshots."""
+    counts = defaultdict(Counter)
+    for r in rows:
+        if r.subreddit is not None and r.body is not None and r.body not in ("[deleted]", "[removed]"):
+            counts[r.subreddit].update(t.lower() for t in re.split(r"[!-/:-@\[-`{-~ \t\n\r\x0b\x0c]+", r.body) if t)
+    counts = {forum: words for forum, words in counts.items() if words}
+    forums = Counter(w for words in counts.values() for w in words)
+    out = []
+    for forum, words in counts.items():
+        scored = sorted((-round(n * math.log(len(counts) / forums[w]), 6), w.encode(), n) for w, n in words.items() if forums[w] < len(counts))
+        out += [(forum, i, w.decode(), n, -s) for i, (s, w, n) in enumerate(scored[:k], 1)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_keywords_equal_a_plain_count(spark, request, folder):
+    comments = C.load(spark, request.getfixturevalue(folder))
+    rows = C.latest_snapshot(comments.filter("subreddit IS NOT NULL AND body IS NOT NULL")).select("subreddit", "body").collect()
+    found, want = sorted(tuple(r) for r in C.subreddit_keywords(comments).collect()), _plain_keywords(rows, 20)
+    assert [r[:4] for r in found] == [r[:4] for r in want]
+    assert all(abs(a[4] - b[4]) < 2e-6 for a, b in zip(found, want))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -71,3 +72,36 @@ def test_search_refuses_a_used_snapshot_folder(spark, tmp_out):
     G.bfs_distances(edges, snapshots=f"{tmp_out}/bfs")
     with pytest.raises(AnalysisException):
         G.bfs_distances(edges, snapshots=f"{tmp_out}/bfs")
+
+
+def _exact_ranks(edges, nodes):
+    """Ranks from a dense system of linear equations."""
+    at = {v: i for i, v in enumerate(sorted(nodes))}
+    n = len(at)
+    moves = np.zeros((n, n))
+    for a, b in edges:
+        moves[at[b], at[a]] = 1
+    links = moves.sum(axis=0)
+    moves = np.where(links > 0, moves / np.maximum(links, 1), 1 / n)
+    ranks = np.linalg.solve(np.eye(n) - 0.85 * moves, np.full(n, 0.15 / n))
+    return {v: ranks[i] for v, i in at.items()}
+
+
+def test_page_rank_is_within_its_error(spark, monkeypatch, odd_dir):
+    """A ring with a tail, a hub that all nodes link to, ends without links, and repeated lines."""
+    monkeypatch.setattr(G, "LINK_ROW", 3)
+    rows = [f"{i}: {(i + 1) % 20} {i + 100} 50" for i in range(20)] + ["50: " + " ".join(map(str, range(10))), "7: 7 7", "7: 7", "60:", "x: 1", ""]
+    given = [spark.createDataFrame([(r,) for r in rows], "line string"), G.load(spark, odd_dir)]
+    for lines in given:
+        edges = {tuple(r) for r in G.graph_edges(lines).collect()}
+        nodes = {r.node for r in G.line_nodes(lines).collect()} | {v for e in edges for v in e}
+        if len(nodes) > 3000:
+            continue
+        found, exact = dict(map(tuple, G.page_rank(lines).collect())), _exact_ranks(edges, nodes)
+        assert found.keys() == exact.keys()
+        assert all(abs(found[v] - exact[v]) <= 0.01 * exact[v] for v in exact)
+        assert abs(sum(found.values()) - 1) < 0.01
+
+
+def test_page_rank_of_nothing(spark):
+    assert G.page_rank(spark.createDataFrame([], "line string")).count() == 0

@@ -52,6 +52,7 @@ CASES = [
     (pageviews.run_daily_page_views, pageviews.DAILY_PAGE_VIEWS_SQL),
     (pageviews.run_daily_top_pages, pageviews.DAILY_TOP_PAGES_SQL),
     (pageviews.run_language_hourly_views, pageviews.LANGUAGE_HOURLY_VIEWS_SQL),
+    (pageviews.run_page_hourly_trend, pageviews.PAGE_HOURLY_TREND_SQL),
     (streams.run_point_regression, streams.POINT_REGRESSION_SQL),
     (streams.run_stream_regression, streams.STREAM_REGRESSION_SQL),
     (streams.run_stream_average_score, streams.STREAM_AVERAGE_SCORE_SQL),
