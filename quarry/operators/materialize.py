@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import new_work_path, path_join
@@ -35,6 +37,16 @@ def materialize(df: DataFrame, name: str, path: str | None = None,
     return store(df, path or new_work_path(df.sparkSession, name), partition_by)
 
 
+def publish(result: DataFrame, name: str, out: str | None, write: Callable[[DataFrame, str], None], order: tuple[str, ...] = ()) -> DataFrame:
+    """Work out ``result`` once, write it with ``write`` to ``out`` (a fresh folder under the
+    shared one by default), sorted by ``order``, and return it."""
+    spark = result.sparkSession
+    stored = materialize(result, name)
+    ordered = stored.orderBy(*order) if order else stored
+    write(ordered, out or new_work_path(spark, f"{name}-output"))
+    return ordered
+
+
 class WorkTables:
     """Intermediate tables of one run, in a fresh folder of the shared one.
 

@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.colour import lab_select_sql, rgb_to_lab
+from quarry.session import new_work_path
 from quarry.sources.readers import read_colours, table_path
+from quarry.sources.records import load_csv as load_csv_records
+from quarry.sources.schemas import COLOUR_SCHEMA
 
 TABLE = "colour_words"
 HIDDEN_UNITS = 250
@@ -20,6 +23,12 @@ def load(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_colours(spark, table_path(data_dir, TABLE))
 
 
+def load_csv(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Load CSV files of named colours, ``R,G,B,word``, into a typed table; returns its rows.
+    Malformed records, which include those without a channel, are set aside in the same table."""
+    return load_csv_records(spark, folder, table or new_work_path(spark, "colours"), COLOUR_SCHEMA, required=("R", "G", "B"))
+
+
 def colour_to_lab(colours: DataFrame) -> DataFrame:
     """Every row with its CIELAB coordinates (null when a channel is null)."""
     lab_l, lab_a, lab_b = rgb_to_lab(F.col("R"), F.col("G"), F.col("B"))

@@ -13,12 +13,13 @@ from quarry.functions.timeconv import epoch_text_to_ntz
 from quarry.operators.cooccurrence import shared_member_counts
 from quarry.operators.forest import forest_depths
 from quarry.operators.latest import latest_per_key
-from quarry.operators.materialize import materialize
+from quarry.operators.materialize import materialize, publish
 from quarry.operators.running import mean_of_non_null, rows_to_threshold
 from quarry.operators.topk import first_per_group, top_n_per_group
 from quarry.session import new_work_path
 from quarry.sources.readers import read_comments, table_path
-from quarry.sources import sinks
+from quarry.sources import records, sinks
+from quarry.sources.schemas import COMMENT_SCHEMA
 
 TABLE = "forum_comments"
 DELETED_AUTHOR = "[deleted]"
@@ -80,6 +81,13 @@ def run_comment_load(spark: SparkSession, data_dir: str, table: str | None = Non
     return read_comments(spark, table)
 
 
+def load_json_dump(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Load plain or gzip dump files, a JSON object per line, into a typed comment table;
+    returns its comments. Lines that hold no object are set aside in the same table, see
+    :func:`quarry.sources.records.read_malformed`."""
+    return records.load_json_lines(spark, folder, table or new_work_path(spark, "comments"), COMMENT_SCHEMA)
+
+
 # --- per-forum means -----------------------------------------------------------------
 
 def average_score(comments: DataFrame) -> DataFrame:
@@ -91,10 +99,8 @@ def average_score(comments: DataFrame) -> DataFrame:
 
 
 def run_average_score(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    result = average_score(load(spark, data_dir))
-    if out:
-        sinks.write_csv(result, out)
-    return result
+    """Also written as CSV without a header line."""
+    return publish(average_score(load(spark, data_dir)), "average-score", out, sinks.write_csv, order=("subreddit",))
 
 
 AVERAGE_SCORE_SQL = """
@@ -118,10 +124,10 @@ def run_comment_split(spark: SparkSession, data_dir: str, out: str | None = None
                       letter: str = "e") -> DataFrame:
     """Both outputs come from one scan and one write, as folders ``polarity=positive``
     and ``polarity=negative`` of JSON lines."""
+    out = out or new_work_path(spark, "comment-split")
     result = comment_split(load(spark, data_dir), letter)
-    if out:
-        sinks.write_json(result, out, partition_by=["polarity"])
-    return result
+    sinks.write_json(result, out, partition_by=["polarity"])
+    return spark.read.schema(result.schema).json(out)
 
 
 COMMENT_SPLIT_SQL = """
@@ -169,18 +175,21 @@ def relative_score_broadcast(comments: DataFrame, slice_forums: int = BROADCAST_
             .orderBy(F.col("relative_score").desc()))
 
 
+def _written_scores(result: DataFrame, out: str | None) -> DataFrame:
+    spark = result.sparkSession
+    out = out or new_work_path(spark, "relative-score")
+    sinks.write_json_arrays(result, out)
+    fields = spark.read.option("lineSep", "\n").text(out).select(F.from_json("value", "array<string>").alias("f"))
+    return fields.select(F.get("f", 0).cast("double").alias("relative_score"), F.get("f", 1).alias("author"))
+
+
 def run_relative_score(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    result = relative_score(load(spark, data_dir))
-    if out:
-        sinks.write_json_arrays(result, out)
-    return result
+    """Written as JSON arrays, one per line, and read back."""
+    return _written_scores(relative_score(load(spark, data_dir)), out)
 
 
 def run_relative_score_broadcast(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    result = relative_score_broadcast(load(spark, data_dir))
-    if out:
-        sinks.write_json_arrays(result, out)
-    return result
+    return _written_scores(relative_score_broadcast(load(spark, data_dir)), out)
 
 
 RELATIVE_SCORE_SQL = """
@@ -305,12 +314,11 @@ def comment_rows_to_threshold(comments: DataFrame, threshold: int = 100,
 
 def run_rows_to_threshold(spark: SparkSession, data_dir: str, threshold: int = 100,
                           out: str | None = None) -> DataFrame:
-    """With ``out``, the per-author rows are written to ``out/authors`` and the mean of
-    the non-null counts, reported alongside, to ``out/mean``."""
-    result = comment_rows_to_threshold(load(spark, data_dir), threshold)
-    if out:
-        result = materialize(result, "rows-to-threshold", path=f"{out}/authors")
-        rows_to_threshold_mean(result).write.mode("overwrite").json(f"{out}/mean")
+    """The per-author rows are written to ``out/authors`` and the mean of the non-null
+    counts, reported alongside, to ``out/mean``."""
+    out = out or new_work_path(spark, "rows-to-threshold")
+    result = materialize(comment_rows_to_threshold(load(spark, data_dir), threshold), "rows-to-threshold", path=f"{out}/authors")
+    rows_to_threshold_mean(result).write.mode("overwrite").json(f"{out}/mean")
     return result
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.graph import line_node, line_targets
 from quarry.operators.components import connected_components
-from quarry.operators.materialize import WorkTables, materialize
+from quarry.operators.materialize import WorkTables, materialize, publish
 from quarry.session import new_work_path
 from quarry.sources import sinks
 from quarry.sources.readers import read_table
@@ -189,8 +189,11 @@ def shortest_path(edges: DataFrame, source: int, target: int, max_hops: int = 6)
     The search stops once the target is reached; the route is then followed back from
     the target one parent at a time, each a key lookup returning one row.
     """
-    spark = edges.sparkSession
-    known = bfs_distances(edges, source, target, max_hops)
+    return follow_parents(bfs_distances(edges, source, target, max_hops), target)
+
+
+def follow_parents(known: DataFrame, target: int) -> DataFrame:
+    """The route to ``target`` in the result of a search."""
     route = []
     hit = known.filter(F.col("node") == target).select("parent", "distance").first()
     if hit is not None:
@@ -201,22 +204,19 @@ def shortest_path(edges: DataFrame, source: int, target: int, max_hops: int = 6)
             row = known.filter(F.col("node") == node).select("parent", "distance").first()
             parent, distance = row["parent"], row["distance"]
             route.append((distance, node))
-    return spark.createDataFrame(sorted(route), ROUTE_SCHEMA)
+    return known.sparkSession.createDataFrame(sorted(route), ROUTE_SCHEMA)
 
 
 def run_shortest_path(spark: SparkSession, data_dir: str, source: int = 1, target: int | None = None,
                       max_hops: int = 6, out: str | None = None) -> DataFrame:
     """With no ``target``, routes to the node that is greatest among the farthest
     reachable ones, which exercises the longest route the data offers."""
-    edges = graph_edges(load(spark, data_dir))
+    known = bfs_distances(graph_edges(load(spark, data_dir)), source, target, max_hops)
     if target is None:
-        levels = bfs_distances(edges, source, None, max_hops)
-        far = levels.orderBy(F.col("distance").desc(), F.col("node").desc()).select("node").first()
-        target = far["node"] if far else source
-    route = shortest_path(edges, source, target, max_hops)
-    if out:
-        sinks.write_lines(route.orderBy("step"), out, F.col("node").cast("string"), single_file=True)
-    return route
+        target = known.orderBy(F.col("distance").desc(), F.col("node").desc()).select("node").first()["node"]
+    route = follow_parents(known, target)
+    write = lambda rows, path: sinks.write_lines(rows, path, F.col("node").cast("string"), single_file=True)
+    return publish(route, "route", out, write, order=("step",))
 
 
 # --- connected components ------------------------------------------------------------

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from quarry.functions.logs import ANSWER_LINE, parse_log_lines
 from quarry.functions.stats import pearson
+from quarry.operators.materialize import materialize
 from quarry.operators.topk import top_k
-from quarry.session import new_work_path
+from quarry.session import new_work_path, path_join
 from quarry.sources import sinks
 from quarry.sources.readers import read_lines_table, read_store, read_text_files
+from quarry.sources.schemas import LOG_TABLE_SCHEMA
+from quarry.streaming.runner import run_to_completion
 
 TABLE = "access_lines"
 LOG_COLUMNS = ["host", "date_time", "path", "bytes"]
@@ -107,6 +110,9 @@ def store_log_table(rows: DataFrame, table: str, mode: str = "overwrite", fmt: s
 
 def read_log_table(spark: SparkSession, table: str, fmt: str = "parquet",
                    options: dict | None = None) -> DataFrame:
+    """All rows of the log table, those of files that arrived later included."""
+    if options is None and fmt == "parquet":
+        options = {"recursiveFileLookup": "true"}
     return read_store(spark, table, fmt, options)
 
 
@@ -118,11 +124,49 @@ def run_log_load(spark: SparkSession, data_dir: str, table: str | None = None,
 
 
 def run_log_load_files(spark: SparkSession, folder: str, table: str, mode: str = "overwrite") -> DataFrame:
-    """Load a folder of log files, reading only names that contain '.gz'."""
-    store_log_table(with_row_ids(log_parse(load_files(spark, folder, gzip_only=True))), table, mode=mode)
+    """Load a folder of log files, reading only names that contain '.gz'.
+
+    ``mode='overwrite'`` replaces earlier contents; ``'append'`` adds the files that the
+    table does not hold yet, as :func:`load_logs_incrementally` does. Either way the table
+    remembers which files it holds.
+    """
+    if mode == "overwrite":
+        spark.createDataFrame([], LOG_TABLE_SCHEMA).write.mode("overwrite").parquet(table)
+    return load_logs_incrementally(spark, folder, table)
+
+
+def load_logs_incrementally(spark: SparkSession, landing: str, table: str,
+                            timeout_seconds: float | None = None) -> DataFrame:
+    """Add every '.gz' log file that has arrived in ``landing`` (and was not loaded
+    before) to the log table at ``table``; returns the table.
+
+    The file stream source records which files each batch has taken in the query's
+    checkpoint, kept with the table in ``_checkpoint``. Each batch has a folder of its own in the
+    table. If a run is stopped after it has written a whole batch, but before that is
+    recorded, the next run takes the same files again and keeps what is there; an unfinished
+    folder is written anew. So no file is lost or repeated and stored rows keep their ids.
+    """
+    lines = (spark.readStream.format("text").option("pathGlobFilter", "*.gz*")
+             .option("recursiveFileLookup", "true").option("lineSep", "\n").load(landing)
+             .select(F.col("value").alias("line")))
+
+    def store(rows: DataFrame, batch: int) -> None:
+        folder = path_join(table, f"arrived-{batch:09d}")
+        if not _complete(spark, folder):
+            store_log_table(with_row_ids(log_parse(rows)), folder)
+
+    query = (lines.writeStream.foreachBatch(store).option("checkpointLocation", path_join(table, "_checkpoint"))
+             .trigger(availableNow=True).start())
+    run_to_completion(query, timeout_seconds)
     return read_log_table(spark, table)
 
 
+def _complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` has run to its end."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(path_join(folder, "_SUCCESS"))
+    return mark.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(mark)
+
+
 LOG_LOAD_SQL = "WITH " + _PARSED_SQL + """
 SELECT host, date_time, path, bytes FROM parsed WHERE contains(file_name, '.gz')
 """
@@ -142,7 +186,7 @@ def correlation(rows: DataFrame) -> DataFrame:
 
 
 def format_correlation(result: DataFrame) -> DataFrame:
-    """The two report lines, 'r = 0.123456' and 'r^2 = 0.015241'."""
+    """The two report lines, such as 'r = 0.123456' and 'r^2 = 0.015241'."""
     return result.select(F.explode(F.array(
         F.format_string("r = %.6f", "r"), F.format_string("r^2 = %.6f", "r2"))).alias("line"))
 
@@ -152,7 +196,11 @@ def log_correlation(lines: DataFrame) -> DataFrame:
 
 
 def run_log_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_correlation(load(spark, data_dir))
+    """Also prints both figures."""
+    result = materialize(log_correlation(load(spark, data_dir)), "log-correlation")
+    for row in format_correlation(result).collect():
+        print(row.line)
+    return result
 
 
 def run_log_correlation_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

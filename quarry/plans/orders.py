@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.materialize import publish
 from quarry.session import new_work_path
 from quarry.sources import sinks
 from quarry.sources.readers import read_store, read_table
@@ -58,13 +59,16 @@ def format_order_lines(result: DataFrame) -> DataFrame:
                                          F.array_join("part_names", ", ")).alias("line"))
 
 
+def _with_lines(result: DataFrame, out: str | None) -> DataFrame:
+    """The result, after it was written as order lines."""
+    write = lambda rows, path: sinks.write_lines(format_order_lines(rows), path)
+    return publish(result, "order-parts", out, write, order=("orderkey",))
+
+
 def run_order_parts(spark: SparkSession, data_dir: str, keys: Keys | None = None,
                     out: str | None = None) -> DataFrame:
     """Looks up ``keys`` (every order of the table when none are given)."""
-    result = order_parts(*load(spark, data_dir), keys)
-    if out:
-        sinks.write_lines(format_order_lines(result), out)
-    return result
+    return _with_lines(order_parts(*load(spark, data_dir), keys), out)
 
 
 ORDER_PARTS_SQL = """
@@ -119,10 +123,7 @@ def run_order_parts_denorm(spark: SparkSession, data_dir: str, keys: Keys | None
                            table: str | None = None, out: str | None = None) -> DataFrame:
     """Reads the denormalized table (built first when no ``table`` is given)."""
     stored = read_store(spark, table) if table else run_orders_denormalize(spark, data_dir)
-    result = order_parts_denorm(stored, keys)
-    if out:
-        sinks.write_lines(format_order_lines(result), out)
-    return result
+    return _with_lines(order_parts_denorm(stored, keys), out)
 
 
 def orders_parts_refresh(stored: DataFrame, orders: DataFrame, lineitem: DataFrame, part: DataFrame,

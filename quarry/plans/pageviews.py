@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.pageviews import DIGITS, day_of_hour, fields, hour_of_file, hour_start, hour_text, is_ordinary_english
 from quarry.operators.heavy_hitters import frequent_items
-from quarry.operators.materialize import materialize
+from quarry.operators.materialize import materialize, publish
 from quarry.operators.topk import first_per_group, top_n_per_group, top_per_group
 from quarry.session import new_work_path
 from quarry.sources import sinks
@@ -114,10 +114,8 @@ def hourly_max_views(lines: DataFrame) -> DataFrame:
 
 
 def run_hourly_max_views(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    result = hourly_max_views(load(spark, data_dir))
-    if out:
-        sinks.write_tsv(result, out)
-    return result
+    """Also written as tab-separated lines."""
+    return publish(hourly_max_views(load(spark, data_dir)), "hourly-max-views", out, sinks.write_tsv)
 
 
 HOURLY_MAX_VIEWS_SQL = "WITH " + _USABLE_SQL + """
@@ -136,11 +134,9 @@ def hourly_top_page(lines: DataFrame) -> DataFrame:
 def run_hourly_top_page(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Written as one text file of ``hour<TAB>(views , 'title')`` lines sorted by hour;
     the result has one row per hour, so one file is small."""
-    result = hourly_top_page(load(spark, data_dir))
-    if out:
-        line = F.format_string("%s\t(%d , '%s')", "hour", "views", "title")
-        sinks.write_lines(result.orderBy("hour"), out, line, single_file=True)
-    return result
+    line = F.format_string("%s\t(%d , '%s')", "hour", "views", "title")
+    write = lambda rows, path: sinks.write_lines(rows, path, line, single_file=True)
+    return publish(hourly_top_page(load(spark, data_dir)), "hourly-top-page", out, write, order=("hour",))
 
 
 HOURLY_TOP_PAGE_SQL = "WITH " + _USABLE_SQL + """
@@ -157,10 +153,8 @@ def hourly_top_pages(lines: DataFrame) -> DataFrame:
 
 
 def run_hourly_top_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    result = hourly_top_pages(load(spark, data_dir))
-    if out:
-        sinks.write_json(result, out)
-    return result
+    """Also written as JSON objects."""
+    return publish(hourly_top_pages(load(spark, data_dir)), "hourly-top-pages", out, sinks.write_json, order=("hour", "title"))
 
 
 HOURLY_TOP_PAGES_SQL = "WITH " + _USABLE_SQL + """

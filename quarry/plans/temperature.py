@@ -15,6 +15,8 @@ from quarry.operators.topk import first_per_group
 from quarry.plans.colours import hash_split
 from quarry.session import new_work_path
 from quarry.sources.readers import read_tmax, table_path
+from quarry.sources.records import load_csv as load_csv_records
+from quarry.sources.schemas import TMAX_SCHEMA
 
 TABLE = "tmax_daily"
 BASE_FEATURES = ["latitude", "longitude", "elevation", "day_of_year"]
@@ -25,6 +27,12 @@ def load(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_tmax(spark, table_path(data_dir, TABLE))
 
 
+def load_csv(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Load CSV files of daily station temperatures into a typed table; returns its rows.
+    Malformed records are set aside in the same table."""
+    return load_csv_records(spark, folder, table or new_work_path(spark, "temperatures"), TMAX_SCHEMA)
+
+
 def tmax_features(tmax: DataFrame) -> DataFrame:
     """Daily rows with ``day_of_year`` and ``yesterday_tmax``, the same station's value
     on the previous calendar day; rows without such a day are dropped (gaps are not

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import WORD_SEPARATORS, words
 from quarry.operators.heavy_hitters import frequent_items
+from quarry.operators.materialize import publish
 from quarry.session import new_work_path
 from quarry.sources import sinks
 from quarry.sources.readers import read_lines_table, read_text_files
@@ -41,18 +42,13 @@ def write_word_counts(counts: DataFrame, out: str) -> None:
 
 
 def run_word_count(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    result = word_count(load(spark, data_dir))
-    if out:
-        write_word_counts(result, out)
-    return result
+    """Also written as text lines."""
+    return publish(word_count(load(spark, data_dir)), "word-count", out, write_word_counts)
 
 
 def run_word_count_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Word counts of a folder of plain or gzip text files."""
-    result = word_count(load_files(spark, folder))
-    if out:
-        write_word_counts(result, out)
-    return result
+    return publish(word_count(load_files(spark, folder)), "word-count", out, write_word_counts)
 
 
 # Tokens as in the job: ASCII punctuation and ASCII white space separate words. 'İ' is

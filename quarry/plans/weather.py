@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.materialize import publish
 from quarry.operators.topk import top_per_group
+from quarry.session import new_work_path
 from quarry.sources import sinks
 from quarry.sources.readers import read_observations, table_path
 
@@ -36,17 +38,19 @@ def weather_etl(obs: DataFrame, prefix: str = "CA") -> DataFrame:
 
 def run_weather_etl(spark: SparkSession, data_dir: str, out: str | None = None,
                     prefix: str = "CA") -> DataFrame:
-    result = weather_etl(load(spark, data_dir), prefix)
-    if out:
-        sinks.write_json(result, out, compression="gzip")
-    return result
+    """Written as gzip JSON lines, and read back."""
+    return _written_json(weather_etl(load(spark, data_dir), prefix), out)
 
 
 def run_weather_etl_csv(spark: SparkSession, path: str, out: str, prefix: str = "CA") -> DataFrame:
     """The same job over header-less CSV files, written as gzip JSON lines."""
-    result = weather_etl(read_observations(spark, path, fmt="csv"), prefix)
+    return _written_json(weather_etl(read_observations(spark, path, fmt="csv"), prefix), out)
+
+
+def _written_json(result: DataFrame, out: str | None) -> DataFrame:
+    out = out or new_work_path(result.sparkSession, "weather-etl")
     sinks.write_json(result, out, compression="gzip")
-    return result
+    return result.sparkSession.read.schema(result.schema).json(out)
 
 
 WEATHER_ETL_SQL = """
@@ -75,10 +79,8 @@ def temp_range(obs: DataFrame) -> DataFrame:
 
 
 def run_temp_range(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    result = temp_range(load(spark, data_dir))
-    if out:
-        sinks.write_csv(result, out)
-    return result
+    """Also written as CSV without a header line."""
+    return publish(temp_range(load(spark, data_dir)), "temp-range", out, sinks.write_csv, order=("date", "station"))
 
 
 # The same job stated in Spark SQL over a registered view of the observations.
@@ -111,10 +113,7 @@ def temp_range_sql(obs: DataFrame, view: str = "weather_observations") -> DataFr
 
 
 def run_temp_range_sql(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    result = temp_range_sql(load(spark, data_dir))
-    if out:
-        sinks.write_csv(result, out)
-    return result
+    return publish(temp_range_sql(load(spark, data_dir)), "temp-range", out, sinks.write_csv, order=("date", "station"))
 
 
 TEMP_RANGE_SQL = """

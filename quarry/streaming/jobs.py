@@ -17,7 +17,8 @@ from quarry.sources.readers import table_path
 from quarry.streaming.runner import run_to_completion, write_running_result
 from quarry.streaming.sources import read_messages, read_table_stream
 
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+#: A decimal number, which may have an exponent.
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 # --- points on a message stream ------------------------------------------------------
@@ -52,16 +53,16 @@ def run_point_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 POINT_REGRESSION_SQL = """
 WITH f AS (SELECT string_split(decode(value), ' ') AS f FROM point_messages),
 p AS (SELECT CAST(f[1] AS DOUBLE) AS x, CAST(f[2] AS DOUBLE) AS y FROM f
-      WHERE regexp_full_match(f[1], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
-        AND regexp_full_match(f[2], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))
+      WHERE regexp_full_match(f[1], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+        AND regexp_full_match(f[2], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))
 SELECT count(*) AS n, regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope FROM p
 """
 
 STREAM_REGRESSION_SQL = """
 WITH f AS (SELECT string_split(decode(value), ' ') AS f FROM point_messages),
 p AS (SELECT CAST(f[1] AS DOUBLE) AS x, CAST(f[2] AS DOUBLE) AS y FROM f
-      WHERE regexp_full_match(f[1], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
-        AND regexp_full_match(f[2], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))
+      WHERE regexp_full_match(f[1], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+        AND regexp_full_match(f[2], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))
 SELECT regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope FROM p
 """
 
@@ -130,35 +131,6 @@ SELECT host, count(*) AS requests, sum(bytes)::BIGINT AS bytes FROM parsed GROUP
 """
 
 
-# --- incremental loading of arriving log files -----------------------------------------
-
-def load_logs_incrementally(spark: SparkSession, landing: str, table: str,
-                            timeout_seconds: float | None = None) -> DataFrame:
-    """Add every '.gz' log file that has arrived in ``landing`` (and was not loaded
-    before) to the log table at ``table``; returns the table.
-
-    The file stream source records which files each batch has taken in the query's
-    checkpoint, kept with the table in ``_checkpoint``. A batch replaces the contents of its
-    own folder in the table, so a run stopped midway and started again neither loses nor
-    repeats a file. Rows that the table held before, also from a full load, stay as they are.
-
-    Batches lie in folders of the table, so other jobs read it with
-    ``read_store(spark, table, options={"recursiveFileLookup": "true"})``.
-    """
-    lines = (spark.readStream.format("text").option("pathGlobFilter", "*.gz*")
-             .option("recursiveFileLookup", "true").option("lineSep", "\n").load(landing)
-             .select(F.col("value").alias("line")))
-
-    def store(rows: DataFrame, batch: int) -> None:
-        rows.write.mode("overwrite").parquet(path_join(table, f"arrived-{batch:09d}"))
-
-    query = (log_jobs.with_row_ids(log_jobs.log_parse(lines)).writeStream.foreachBatch(store)
-             .option("checkpointLocation", path_join(table, "_checkpoint"))
-             .trigger(availableNow=True).start())
-    run_to_completion(query, timeout_seconds)
-    return spark.read.option("recursiveFileLookup", "true").parquet(table)
-
-
 STREAM_AVERAGE_SCORE_SQL = """
 SELECT subreddit, avg(score)::DOUBLE AS avg_score FROM forum_comments
 WHERE subreddit IS NOT NULL AND score IS NOT NULL GROUP BY subreddit

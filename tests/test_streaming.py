@@ -86,12 +86,12 @@ def test_incremental_log_load_loads_each_file_once(spark, small_dir, tmp_out):
     half = len(names) // 2
     landing, table = f"{tmp_out}/landing", f"{tmp_out}/table"
     _arrive(spark, lines.filter(F.col("file_name").isin(names[:half])), f"{landing}/a")
-    first = S.load_logs_incrementally(spark, landing, table)
+    first = L.load_logs_incrementally(spark, landing, table)
     first_rows = {r.id: tuple(r) for r in first.collect()}
-    S.load_logs_incrementally(spark, landing, table)  # restart, nothing new
+    L.load_logs_incrementally(spark, landing, table)  # restart, nothing new
     assert read_store(spark, table, options={"recursiveFileLookup": "true"}).count() == len(first_rows)
     _arrive(spark, lines.filter(F.col("file_name").isin(names[half:])), f"{landing}/b")
-    final = S.load_logs_incrementally(spark, landing, table)
+    final = L.load_logs_incrementally(spark, landing, table)
     final_rows = {r.id: tuple(r) for r in final.collect()}
     assert len(final_rows) == final.count()
     assert all(final_rows[i] == row for i, row in first_rows.items())
@@ -113,5 +113,33 @@ def test_incremental_load_keeps_the_rows_of_a_full_load(spark, tmp_out):
     for turn, second in enumerate(["59", "60"]):  # second 60 is not a valid time
         new = spark.createDataFrame([(line.format(9 + turn, second),)], "value string")
         new.write.option("compression", "gzip").text(f"{tmp_out}/landing/{turn}")
-        after = {tuple(r) for r in S.load_logs_incrementally(spark, f"{tmp_out}/landing", f"{tmp_out}/table").select("id", "host").collect()}
+        after = {tuple(r) for r in L.load_logs_incrementally(spark, f"{tmp_out}/landing", f"{tmp_out}/table").select("id", "host").collect()}
         assert before < after and {h for _, h in after - before} == {"h9.example"}
+
+
+def test_full_load_remembers_its_files(spark, tmp_out):
+    line = 'h{}.example - - [01/Jun/2025:10:20:00 -0400] "GET /a HTTP/1.0" 200 5'
+    landing, table = f"{tmp_out}/landing", f"{tmp_out}/table"
+    spark.createDataFrame([(line.format(i),) for i in range(3)], "value string").write.option("compression", "gzip").text(f"{landing}/1")
+    before = {tuple(r) for r in L.run_log_load_files(spark, landing, table).collect()}
+    assert len(before) == 3
+    assert {tuple(r) for r in L.load_logs_incrementally(spark, landing, table).collect()} == before
+    assert L.run_log_total_bytes(spark, "", table).first().total_bytes == 15
+    assert L.run_log_load_files(spark, landing, table).count() == 3  # replaced, not added
+
+
+def test_stop_between_write_and_commit_keeps_ids(spark, tmp_out):
+    """As if the run had ended before it could record its batch, the record is taken away."""
+    line = 'h{}.example - - [01/Jun/2025:10:20:00 -0400] "GET /a HTTP/1.0" 200 5'
+    landing, table = f"{tmp_out}/landing", f"{tmp_out}/table"
+    spark.createDataFrame([(line.format(i),) for i in range(3)], "value string").write.option("compression", "gzip").text(f"{landing}/1")
+    before = {tuple(r) for r in L.load_logs_incrementally(spark, landing, table).collect()}
+    for name in ("0", ".0.crc"):
+        os.remove(f"{table}/_checkpoint/commits/{name}")
+    assert {tuple(r) for r in L.load_logs_incrementally(spark, landing, table).collect()} == before
+
+
+def test_points_need_whole_numbers(spark):
+    values = ["1 5\n", "1e-1 2", "-3 +4.5", "1 5 x", "1", "a 1", "1e 2"]
+    messages = spark.createDataFrame([(v.encode(),) for v in values], "value binary")
+    assert sorted(tuple(r) for r in S.parse_points(messages).collect()) == [(-3.0, 4.5), (0.1, 2.0), (1.0, 5.0)]
