@@ -286,6 +286,11 @@ def page_rank(lines: DataFrame, damping: float = 0.85, error: float = 0.01) -> D
         ranks = tables.store(both.groupBy("node").agg(rank.alias("rank"), F.max("end").alias("end"), F.max("before").alias("before")), f"ranks-{step}")
         tables.drop(f"ranks-{step - 1}")
         change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("before")))).first()[0]
+        if change > error * least and step >= 8 and step & (step - 1) == 0:
+            # What is left to move mostly shrinks by the damping with each step, so go the whole way at once.
+            # The bound holds from wherever a step starts, and ever longer stretches without a leap converge.
+            ahead = F.col("rank") + (F.col("rank") - F.col("before")) * (damping / (1 - damping))
+            ranks = ranks.withColumn("rank", F.greatest(ahead, F.lit(least)))
     tables.drop("edges", "links", "nodes")
     return ranks.select("node", "rank")
 

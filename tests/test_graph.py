@@ -88,9 +88,9 @@ def _exact_ranks(edges, nodes):
 
 
 def test_page_rank_is_within_its_error(spark, monkeypatch, odd_dir):
-    """A ring with a tail, a hub that all nodes link to, ends without links, and repeated lines."""
+    """Loops, a hub that all nodes link to, ends without links, and repeated lines."""
     monkeypatch.setattr(G, "LINK_ROW", 3)
-    rows = [f"{i}: {(i + 1) % 20} {i + 100} 50" for i in range(20)] + ["50: " + " ".join(map(str, range(10))), "7: 7 7", "7: 7", "60:", "x: 1", ""]
+    rows = [f"{i}: {i * i % 20} {i + 100} 50" for i in range(20)] + ["50: " + " ".join(map(str, range(10))), "7: 7 7", "7: 7", "60:", "x: 1", ""]
     given = [spark.createDataFrame([(r,) for r in rows], "line string"), G.load(spark, odd_dir)]
     for lines in given:
         edges = {tuple(r) for r in G.graph_edges(lines).collect()}
