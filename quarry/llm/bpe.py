@@ -10,28 +10,37 @@ copy. Words outside the lexicon are merged exactly, by the tokenizer's merge ran
 from __future__ import annotations
 
 import heapq
+import io
 import json
 import os
-import tempfile
+import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.words import slices, string_bytes
+from quarry.session import new_work_path, path_join
 from quarry.sources.readers import read_table
 
 #: How a byte-level tokenizer cuts text into words before merging.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: The same cut with the faster built-in matcher, for texts without the characters that the
+#: two take for different kinds.
+_FAST_WORD = re.compile(r" ?[^\W\d_]+|'(?:s|t|re|ve|m|ll|d)| ?(?:\d+|(?:[^\s\w]|_)+)|\s+(?!\S)|\s+")
+
+_HIGH = re.compile("[\U00010000-\U0010ffff]")
+
 #: Most frequent words that the lexicon holds.
 LEXICON_WORDS = 100_000
 
@@ -49,6 +58,21 @@ def _byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+@lru_cache(maxsize=1)
+def _disputed() -> re.Pattern:
+    """Finds a character below U+10000 that is a letter, a number or white space to only one
+    of the matchers."""
+    every = "".join(chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000)
+    kinds = [(r"\p{L}", r"[^\W\d_]"), (r"\p{N}", r"\d"), (r"\s", r"\s")]
+    disputed = set().union(*(set(regex.findall(ours, every)) ^ set(re.findall(fast, every)) for ours, fast in kinds))
+    return re.compile("[" + "".join(map(re.escape, sorted(disputed))) + "]")
+
+
+def cut_words(text: str) -> list[str]:
+    """The words of a text, as WORD cuts them."""
+    return (WORD if _disputed().search(text) or _HIGH.search(text) else _FAST_WORD).findall(text)
+
+
 class Merges:
     """The vocabulary and merge ranks of a tokenizer file, with exact encoding of a word."""
 
@@ -61,9 +85,20 @@ class Merges:
         self.rank = {(to_bytes(a), to_bytes(b)): r for r, (a, b) in enumerate(pairs)}
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in self.added.items()}
+        made = [self.ids[a + b] for a, b in self.rank]
+        self.in_order = made == sorted(made)
+        # Where ids follow the order of merges, compiled code can merge by them.
+        self.merger = self.library(r"(?s).+", {}) if self.in_order else None
+
+    def library(self, pattern: str, added: dict[str, int]) -> tiktoken.Encoding:
+        """The same merges in a compiled encoder that cuts text by ``pattern``."""
+        ranks = {token: i for token, i in self.ids.items() if i not in self.added.values()}
+        return tiktoken.Encoding("merges", pat_str=pattern, mergeable_ranks=ranks, special_tokens=added)
 
     def encode_word(self, word: bytes) -> list[int]:
         """Join the adjacent pair of lowest rank, leftmost first, until none is left."""
+        if self.merger:
+            return self.merger.encode_ordinary(word.decode())
         parts = [word[i:i + 1] for i in range(len(word))]
         if len(parts) > 256:
             return self._encode_long(parts)
@@ -219,18 +254,24 @@ class Codec:
     def words(self, text: str) -> list[str]:
         """The text cut into words; added tokens stand alone."""
         if self.added is None or not self.added.search(text):
-            return WORD.findall(text)
-        return [w for k, part in enumerate(self.added.split(text)) for w in ([part] if k % 2 else WORD.findall(part))]
+            return cut_words(text)
+        return [w for k, part in enumerate(self.added.split(text)) for w in ([part] if k % 2 else cut_words(part))]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.seen) > MEMORY_WORDS:
             self._forget()
         cut = [self.words(t) for t in texts]
-        self._learn([w for w in dict.fromkeys(chain.from_iterable(cut)) if w not in self.seen])
+        words = [*chain.from_iterable(cut)]
+        at = np.fromiter(map(self.seen.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(at < 0)
+        new = [words[i] for i in unknown.tolist()]
+        self._learn([*dict.fromkeys(new)])
+        at[unknown] = np.fromiter(map(self.seen.__getitem__, new), np.int64, len(new))
         size = self.size.data[:self.size.used]
         first = np.cumsum(size) - size
-        places = [np.fromiter(map(self.seen.__getitem__, words), np.int64, len(words)) for words in cut]
-        return [self.ids.data[ragged(first[at], size[at])] for at in places]
+        ids = self.ids.data[ragged(first[at], size[at])]
+        ends = np.concatenate([[0], np.cumsum(size[at])])[np.cumsum([0, *map(len, cut)])]
+        return [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
     def decode(self, ids: np.ndarray) -> str:
         at = ragged(self.token_first[ids], self.token_size[ids])
@@ -251,7 +292,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         pack = lambda: pa.RecordBatch.from_pydict({"word": [*seen], "n": [*seen.values()]}, COUNTS)
         for batch in batches:
             for text in batch.column(0):
-                seen.update(WORD.findall(text.as_py() or ""))
+                seen.update(cut_words(text.as_py() or ""))
                 if len(seen) > MEMORY_WORDS:
                     yield pack()
                     seen.clear()
@@ -275,16 +316,18 @@ def _codec(tokenizer_name: str, lexicon_name: str) -> Codec:
     return Codec(merges, Lexicon(np.load(SparkFiles.get(lexicon_name), mmap_mode="r")))
 
 
-_sent: list[tempfile.TemporaryDirectory] = []  # files that executors started later also ask for
-
-
 def _send(spark: SparkSession, docs: DataFrame, tokenizer: str) -> tuple[str, str]:
     with open(tokenizer, encoding="utf-8") as f:
         merges = Merges(f.read())
-    _sent.append(tempfile.TemporaryDirectory(prefix="lexicon-"))
+    packed = io.BytesIO()
+    np.save(packed, build_lexicon(docs, merges))
     name = f"lexicon-{uuid.uuid4().hex}.npy"
-    np.save(os.path.join(_sent[-1].name, name), build_lexicon(docs, merges))
-    spark.sparkContext.addFile(os.path.join(_sent[-1].name, name))
+    path = path_join(new_work_path(spark, "lexicon"), name)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).create(target)
+    out.write(bytearray(packed.getvalue()))
+    out.close()
+    spark.sparkContext.addFile(path)
     spark.sparkContext.addFile(tokenizer)
     return os.path.basename(tokenizer), name
 

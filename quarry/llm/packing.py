@@ -19,7 +19,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,18 +44,16 @@ class Encoder:
 
     def __init__(self, model: str):
         merges = Merges(model)
-        made = [merges.ids[a + b] for a, b in merges.rank]
-        if made != sorted(made):
-            raise ValueError("the tokenizer's ids don't follow the order of its merges")
-        ranks = {token: i for token, i in merges.ids.items() if i not in merges.added.values()}
-        self.fast = tiktoken.Encoding("packing", pat_str=WORD.pattern, mergeable_ranks=ranks, special_tokens=merges.added)
+        self.fast = merges.library(WORD.pattern, merges.added) if merges.in_order else None
         self.exact = Codec(merges, Lexicon(compile_lexicon({})))
 
     def encode(self, text: str) -> np.ndarray:
-        try:
-            return self.fast.encode_to_numpy(text, allowed_special="all")
-        except ValueError:  # white space too long for the library's pattern matcher
-            return self.exact.encode([text])[0]
+        if self.fast:
+            try:
+                return self.fast.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # white space too long for the library's pattern matcher
+                pass
+        return self.exact.encode([text])[0]
 
 
 @lru_cache(maxsize=1)

@@ -1,5 +1,6 @@
 """BPE encoding against the tokenizers library, and round trips."""
 
+import copy
 import os
 import random
 
@@ -40,6 +41,15 @@ def test_encoding_equals_the_library(library, merges):
         assert codec.decode(ids) == library.decode(want, skip_special_tokens=False)
 
 
+def test_own_merges_equal_compiled_ones(merges):
+    rng = random.Random(4)
+    words = [bytes(rng.choices(b"aeinrst th", k=rng.choice([1, 5, 12, 400]))) for _ in range(300)] + ["é漢🙂".encode()]
+    want = [merges.encode_word(w) for w in words]
+    own = copy.copy(merges)
+    own.merger = None
+    assert [own.encode_word(w) for w in words] == want
+
+
 def test_lexicon_finds_its_words_and_no_others():
     rng = random.Random(2)
     words = {bytes(rng.choices(b"abc", k=rng.randrange(1, 7))) for _ in range(300)}
