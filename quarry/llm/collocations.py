@@ -39,7 +39,7 @@ _KINDS = np.array([b not in _SPACE + _STOP for b in range(256)], np.uint8)
 _STOPS = np.array([b in _STOP for b in range(256)], np.int32)
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
-_STATES = pa.schema([("prefix", pa.int64()), ("rest", pa.int64()), ("state", pa.int64()), ("n", pa.int64())])
+_STATES = pa.schema([("prefix", pa.int64()), ("rest", pa.int64()), ("n", pa.int64())])
 _WORDS = pa.schema([("lang", pa.string()), ("word", pa.string()), ("state", pa.int64()), ("n", pa.int64())])
 
 
@@ -71,18 +71,34 @@ def _lang_hashes(langs: pa.Array) -> np.ndarray:
     return np.array(hashes, np.uint64)[coded.indices.to_numpy()]
 
 
+def _joined(prefix: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """The state of a phrase, from those of the phrases without its last and first word."""
+    return mix(mix(prefix + np.uint64(1)) + rest)
+
+
+def _with_states(grown: DataFrame) -> DataFrame:
+    """Counted phrases with their state, which follows from two others and so isn't shuffled."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix, rest = (batch.column(c).to_numpy().view(np.uint64) for c in ("prefix", "rest"))
+            yield batch.append_column("state", pa.array(_joined(prefix, rest).view(np.int64)))
+
+    return grown.mapInArrow(name, "prefix long, rest long, n long, state long")
+
+
 def _longer(words: Words, states: np.ndarray, sieves: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``prefix``, ``rest`` and ``state`` of each n-gram whose own n-grams pass the sieves."""
     stops = np.cumsum(_STOPS[words.data])[words.start] if len(words.start) else np.zeros(0, np.int32)
     text = np.repeat(np.arange(len(words)), np.diff(words.first))
     joined = np.append((stops[1:] == stops[:-1]) & (text[1:] == text[:-1]), False)  # with the next word
     at = np.arange(len(states))  # where each phrase begins
-    for k, sieve in enumerate(sieves):
+    for sieve in sieves:
         frequent = _passes(sieve, states)
         at, states = at[frequent], states[frequent]
         pair = (at[1:] == at[:-1] + 1) & joined[at[:-1]]
         prefix, rest = states[:-1][pair], states[1:][pair]
-        at, states = at[:-1][pair], mix(mix(prefix + np.uint64(k + 1)) + rest)
+        at, states = at[:-1][pair], _joined(prefix, rest)
     return prefix, rest, states
 
 
@@ -122,7 +138,7 @@ def _count_words(docs: DataFrame) -> DataFrame:
 
 
 def _count_longer(docs: DataFrame, sieves: list[np.ndarray]) -> DataFrame:
-    """``prefix``, ``rest``, ``state`` and ``n`` of n-grams one word longer than the last sieve's,
+    """``prefix``, ``rest`` and ``n`` of n-grams one word longer than the last sieve's,
     by parts of the corpus."""
     sent = docs.sparkSession.sparkContext.broadcast(sieves)
 
@@ -131,8 +147,8 @@ def _count_longer(docs: DataFrame, sieves: list[np.ndarray]) -> DataFrame:
 
         def added() -> pa.RecordBatch:
             prefix, rest, states = (np.concatenate(c) for c in zip(*parts))
-            state, first, n = np.unique(states, return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in (prefix[first], rest[first], state, n)], schema=_STATES)
+            _, first, n = np.unique(states, return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in (prefix[first], rest[first], n)], schema=_STATES)
 
         for batch in batches:
             hashes = _lang_hashes(batch.column(0))
@@ -145,7 +161,7 @@ def _count_longer(docs: DataFrame, sieves: list[np.ndarray]) -> DataFrame:
         if held:
             yield added()
 
-    return docs.mapInArrow(count, "prefix long, rest long, state long, n long")
+    return docs.mapInArrow(count, "prefix long, rest long, n long")
 
 
 def _score(a: str, n: str, l: str, r: str) -> str:
@@ -178,7 +194,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     sieves, levels = [], []
     for _ in range(longest - 1):
         sieves.append(_sieve(level))
-        grown = (_count_longer(docs, sieves).groupBy("prefix", "rest", "state").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
+        grown = _with_states(_count_longer(docs, sieves).groupBy("prefix", "rest").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
         way = level.select(F.col("state").alias("prefix"), "lang", "phrase", F.concat("begins", F.array("n")).alias("begins"))
         other = level.select(F.col("state").alias("rest"), "last", F.concat(F.array("n"), "ends").alias("ends"))
         level = materialize(grown.join(way, "prefix").join(other, "rest")
