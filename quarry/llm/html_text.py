@@ -12,14 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.sources.readers import read_table
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_OPENING = re.compile(r"<(?:(!--)|([!?])|/?[a-zA-Z])")
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>")
+#: The same for a page whose quotes don't pair up.
+_LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>")
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
+_ZEROS = re.compile(r"&#0+(?=[0-9])")
+_NO_CHARACTER = re.compile(r"&#[0-9]{8,};?")
+
+#: Columns of a table are lined up to this width; longer cells push the next one on.
+COLUMN_WIDTH = 100
+
 VOID = {*"area base br col embed hr img input link meta source track wbr".split()}
 RAW = {*"script style textarea title xmp iframe noembed noframes".split()}
 UNSEEN = {*"head script style template noscript title iframe noembed noframes datalist object audio video canvas".split()}
+#: What a head can hold. Anything else, text too, ends it.
+IN_HEAD = {*"base basefont bgsound link meta noframes noscript script style template title".split()}
 #: Parts of a drawing that only show where others use them.
 UNDRAWN = {*"defs symbol clippath mask marker pattern".split()}
 BLOCK = {*("address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -44,20 +55,62 @@ class Node:
     attributes: dict[str, str] = field(default_factory=dict)
 
 
+def unescape(text: str) -> str:
+    """The text with its character references resolved."""
+    try:
+        return html.unescape(text)
+    except ValueError:  # a number too long to read stands for no character
+        return html.unescape(_NO_CHARACTER.sub("\ufffd", _ZEROS.sub("&#", text)))
+
+
+class _Scanner:
+    """Finds the tags, comments and declarations of a page, one after the other.
+
+    A tag whose quotes don't pair up ends at the next ``>``, and so do all that follow. What
+    begins like a tag but never ends is text. So nothing is read over and over, however
+    broken the page is.
+    """
+
+    def __init__(self, page: str) -> None:
+        self.page, self.pattern = page, _TAG
+
+    def next(self, at: int) -> tuple[int, int, re.Match | None] | None:
+        """Where the next one begins and ends, with the parts of a tag; None after the last."""
+        opening = _OPENING.search(self.page, at)
+        if opening is None:
+            return None
+        if opening[1] or opening[2]:
+            close = "-->" if opening[1] else ">"
+            found = self.page.find(close, opening.end())
+            return opening.start(), len(self.page) if found < 0 else found + len(close), None
+        tag = self.pattern.match(self.page, opening.start())
+        if tag is None:
+            self.pattern = _LOOSE_TAG
+            tag = self.pattern.match(self.page, opening.start())
+        return tag and (tag.start(), tag.end(), tag)
+
+
 def parse(page: str) -> Node:
     """The element tree. End tags may be missing; those without a start tag are ignored."""
     root = Node("html")
     stack, at, size = [root], 0, len(page)
-    while at < size:
-        token = _TOKEN.search(page, at)
-        if token is None:
-            break
-        if token.start() > at:
-            stack[-1].children.append(page[at:token.start()])
-        at = token.end()
-        tag = (token[2] or "").lower()
+    scanner = _Scanner(page)
+
+    def add_text(text: str) -> None:
+        if stack[-1].tag == "head" and text.strip():
+            stack.pop()
+        stack[-1].children.append(text)
+
+    while at < size and (found := scanner.next(at)):
+        start, end, token = found
+        if start > at:
+            add_text(page[at:start])
+        at = end
+        tag = token[2].lower() if token else ""
         if not tag or tag == "html":
             continue
+        if stack[-1].tag == "head" and not token[1] and tag not in IN_HEAD:
+            stack.pop()
         if token[1]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if depth and not (tag not in BLOCK and any(n.tag in ("td", "th", "table") for n in stack[depth + 1:])):
@@ -87,7 +140,7 @@ def parse(page: str) -> Node:
             if len(stack) < 400:  # deeper elements are taken as siblings, as browsers do
                 stack.append(node)
     if at < size:
-        stack[-1].children.append(page[at:])
+        add_text(page[at:])
     return root
 
 
@@ -100,7 +153,7 @@ class _Lines:
         self.gap = False
 
     def text(self, text: str) -> None:
-        text = _SPACE.sub(" ", html.unescape(text))
+        text = _SPACE.sub(" ", unescape(text))
         if not self.line or self.line[-1].endswith(" "):
             text = text.lstrip(" ")
         if text:
@@ -157,7 +210,7 @@ def _lay_out(node: Node, out: _Lines) -> None:
             if child.tag == "table":
                 out.put(_table(child))
             elif child.tag == "pre":
-                out.put(html.unescape(_all_text(child)).strip("\n").split("\n"))
+                out.put(unescape(_all_text(child)).strip("\n").split("\n"))
             elif child.tag == "li":
                 mark = f"{number}. " if node.tag == "ol" else "- "
                 number += 1
@@ -191,27 +244,44 @@ def _table(table: Node) -> list[str]:
         for child in node.children:
             if isinstance(child, str) or child.hidden:
                 if isinstance(child, str) and child.strip():
-                    before.append(_SPACE.sub(" ", html.unescape(child)).strip())
+                    before.append(_SPACE.sub(" ", unescape(child)).strip())
             elif child.tag == "tr":
-                rows.append([_block(c) if not isinstance(c, str) else [c.strip()] for c in child.children
+                rows.append([(_block(c), _span(c)) if isinstance(c, Node) else ([_SPACE.sub(" ", unescape(c)).strip()], 1) for c in child.children
                              if not (isinstance(c, str) and not c.strip()) and not (isinstance(c, Node) and c.hidden)])
             elif child.tag in ("thead", "tbody", "tfoot", "form"):
                 collect(child)
             elif child.tag in ("td", "th"):
-                rows.append([_block(child)])
+                rows.append([(_block(child), 1)])
             else:
                 before.extend(_block(child))
 
     collect(table)
-    widths = [max((len(line) for row in rows if k < len(row) - 1 for line in row[k]), default=0) for k in range(max(map(len, rows), default=0))]
-    lines = []
+    most = max(map(len, rows), default=0)  # no cell can span more columns than there are
+    widths, lines = [0] * (2 * most), []
     for row in rows:
-        for i in range(max(map(len, row), default=0)):
-            cells = [(cell[i] if i < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
+        column = 0
+        for cell, span in row[:-1]:
+            if span == 1 and column < len(widths):
+                widths[column] = max(widths[column], min(COLUMN_WIDTH, max(map(len, cell), default=0)))
+            column += min(span, most)
+    for row in rows:
+        column, room = 0, []
+        for _, span in row:
+            span = min(span, most)
+            room.append(sum(widths[column:column + span]) + 2 * (span - 1))
+            column += span
+        for i in range(max((len(cell) for cell, _ in row), default=0)):
+            cells = [(cell[i] if i < len(cell) else "").ljust(width) for (cell, _), width in zip(row, room)]
             lines.append("  ".join(cells).rstrip())
     return before + lines
 
 
+def _span(cell: Node) -> int:
+    """The number of columns that a cell covers."""
+    span = cell.attributes.get("colspan", "")
+    return max(1, int(span)) if re.fullmatch(r"[0-9]{1,4}", span) else 1
+
+
 def visible_text(page: str | None) -> str:
     """All text that a reader of the page sees; empty for a null."""
     return "\n".join(_block(parse(page))) if page else ""

@@ -94,7 +94,7 @@ def _body_text(fields: list[tuple[str, str]], body: bytes) -> str | None:
     charset = re.search(r"charset=[\"']?([\w.:-]+)", kind)
     try:
         text = body.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:
+    except (LookupError, UnicodeError):  # an unknown name, or a coding that is not for text
         text = body.decode("utf-8", "replace")
     if "html" in kind:
         return visible_text(text)
@@ -108,7 +108,7 @@ def derive(record: bytes | None) -> list[tuple]:
     if not version.startswith("WARC/") or (field(fields, "WARC-Type") or "").lower() != "response" or not source:
         return []
     length = field(fields, "Content-Length") or ""
-    block = rest[:int(length)] if length.isascii() and length.isdigit() else rest
+    block = rest[:int(length)] if re.fullmatch(r"[0-9]{1,18}", length) else rest
     status, source_fields, body = parse_headers(block)
     made = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {source}')}>" for kind in ("metadata", "conversion")}
     text = _body_text(source_fields, body)

@@ -1,5 +1,7 @@
 """Page layout on small pages written for the test."""
 
+import time
+
 import pytest
 
 from quarry.llm.html_text import extract_text, visible_text
@@ -33,3 +35,28 @@ def test_rows_are_kept(spark):
     got = sorted((str(r["page_id"]), len(r["text"])) for r in extract_text(pages).collect())
     assert got == [("1", 1), ("1", 1), ("2", 249_999), ("None", 0)]
     assert extract_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<head><title>T</title><p>Hello", "Hello"),
+    ("<html><head><meta charset=x> <title>T</title>Hello <b>you</b>", "Hello you"),
+    ("<head><style>p{}</style></head><body>Hello", "Hello"),
+    ("a &#" + "9" * 5000 + "; b &#" + "0" * 5000 + "65;", "a \ufffd b A"),
+    ('one <a href="x>two</a> three', "one two three"),
+    ("one <b two", "one <b two"),
+    ("<table><tr><td colspan=2>ab</td><td>c</td></tr><tr><td>aaaa</td><td>b</td><td>cc</td></tr></table>", "ab       c\naaaa  b  cc"),
+])
+def test_broken_and_short_pages(page, text):
+    assert visible_text(page) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a "', "<a 'x\" ", "<!-- ", "<table><tr><td>", "<td>", "<ul><li>", "</p", "&#1", '<a b="> '])
+def test_long_broken_pages_take_seconds(part):
+    began = time.process_time()
+    text = visible_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - began < 20 and len(text) < 40_000_000
+
+
+def test_padding_stays_in_proportion():
+    page = "<table><tr><td>" + "x" * 20_000 + "<td>y" + "<tr><td>a<td>b" * 2_000 + "</table>"
+    assert len(visible_text(page)) < 12 * len(page)

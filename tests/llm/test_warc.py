@@ -41,3 +41,11 @@ def test_transfer_and_content_encodings():
                           (chunked(gzip.compress(page)), "Content-Encoding: gzip\r\nTransfer-Encoding: chunked"),
                           (zlib.compress(page), "Content-Encoding: deflate"), (bare.compress(page) + bare.flush(), "Content-Encoding: deflate")]:
         assert [row[5] for row in derive(response(1, body, headers))] == [None, "Some words of a page"]
+
+
+def test_odd_lengths_and_charsets():
+    """Made-up records with headers that no server should send."""
+    for length, charset in [("9" * 5000, "utf-8"), ("-1", "idna"), ("", "undefined"), ("x", "hex")]:
+        record = (f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x>\r\nContent-Length: {length}\r\n\r\n"
+                  f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset={charset}\r\n\r\n<p>Hello").encode()
+        assert [row[5] for row in derive(record)] == [None, "Hello"]
