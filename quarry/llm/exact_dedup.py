@@ -27,10 +27,9 @@ def duplicate_groups(docs: DataFrame, keep: str = "smallest", hash_of=content_ha
     ``group_size``, ``kept`` and ``text_sha256`` of the normalized text.
 
     Documents are grouped by ``hash_of`` their text. Only hashes that occur more than
-    once are looked at again: each such document's bytes are compared with those of one
-    member of its group, and where any differ, which means that the hash collided, the
-    group is split by the texts' SHA-256. Texts never pass through an aggregate or a
-    shuffle unless their hash is shared.
+    once are looked at again: the bytes of each group's texts are compared, and where any
+    differ, which means that the hash collided, the group is split by the texts' SHA-256.
+    Texts never pass through an aggregate or a shuffle unless their hash is shared.
 
     ``keep`` is ``smallest`` or ``largest``. Null texts count as empty ones. Null ids rank
     below all others; a group that has only null ids keeps its null rows. Rows repeated
@@ -42,8 +41,7 @@ def duplicate_groups(docs: DataFrame, keep: str = "smallest", hash_of=content_ha
     text = normalized(F.col("text"))
     hashed = materialize(docs.select("doc_id", hash_of(text).alias("hash"), F.sha2(text.cast("binary"), 256).alias("text_sha256")),
                          "content-hashes")
-    shared = (hashed.groupBy("hash").agg(F.count("*").alias("n"), F.min("doc_id").alias("member"))
-              .filter("n > 1 AND member IS NOT NULL").select("hash", "member"))
+    shared = hashed.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
     collided = _collided(docs, shared, hash_of)
     marked = hashed.join(collided, "hash", "left")
     own_class = F.when(F.col("collided"), F.col("text_sha256")).otherwise(F.lit(""))
@@ -57,15 +55,13 @@ def duplicate_groups(docs: DataFrame, keep: str = "smallest", hash_of=content_ha
 def _collided(docs: DataFrame, shared: DataFrame, hash_of) -> DataFrame:
     """Hashes of ``shared`` under which texts with different bytes were found.
 
-    Each text whose hash is shared is joined with that of its group's first member;
-    Spark splits the join where one group is large.
+    The least and the greatest text of a hash differ exactly when any two do. Both are
+    found inside each task first, so a text's million copies cost one of them per task.
     """
-    texts = docs.select("doc_id", normalized(F.col("text")).alias("text")).withColumn("hash", hash_of(F.col("text")))
+    texts = docs.select(normalized(F.col("text")).alias("text")).withColumn("hash", hash_of(F.col("text")))
     texts, _ = sift(texts, F.col("hash"), shared, F.col("hash"))
-    first = (texts.join(shared.withColumnRenamed("member", "doc_id"), ["hash", "doc_id"])
-             .groupBy("hash").agg(F.min("text").alias("first_text")))
-    return (texts.select("hash", "text").join(first, "hash").filter("text != first_text")
-            .select("hash").distinct().withColumn("collided", F.lit(True)))
+    return (texts.groupBy("hash").agg(F.min("text").alias("least"), F.max("text").alias("greatest")).filter("least != greatest")
+            .select("hash", F.lit(True).alias("collided")))
 
 
 def drop_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
