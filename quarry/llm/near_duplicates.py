@@ -5,14 +5,18 @@ worked out in blocks. Columns are cut into more groups than a linked pair can ha
 differences, a bound that follows from the set sizes, so such a pair agrees on a whole group
 of columns. Documents that agree on one form a block; all other pairs are discarded unseen.
 
-Inside a block no pair is formed, since a page copied a million times with small edits
-would have a trillion. Overlaps are counted with the block's *core* instead, the n-grams
-that most of a few of its members have, which leaves each member ``i`` a short list of
-differences ``d(i)``. For two members whose differences have nothing in common,
+A block of bounded size goes to one task, which multiplies its incidence rows with each
+other, adds up the overlaps, discards pairs that share too little for their sizes, and
+passes on one link for each document that is left.
+
+A larger block is first cut into smaller ones, since a page copied a million times with
+small edits would have a trillion pairs. Its rows are multiplied with one *core* row, the
+n-grams that most of a few of its members have, which leaves each member ``i`` a short list
+of differences ``d(i)``. For two members whose differences have nothing in common,
 ``|i ^ j| = |d(i)| + |d(j)|``, so the sizes alone tell whether they are linked, and if
 they are, both are linked to the member with the least difference for its size. One link
 to that member replaces all of theirs. Members that share a difference meet in a smaller
-block, in a column of that difference, and are decided there.
+block, in a column of that difference, and are decided there from their differences.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
@@ -38,6 +42,13 @@ CLASS_STEPS = 3
 #: Members of a block whose common n-grams make its core.
 CORE_MEMBERS = 9
 
+#: The most members, and n-grams of all members together, of a block that one task multiplies.
+BLOCK_MEMBERS = 512
+BLOCK_GRAMS = 1 << 21
+
+#: Columns of the incidence matrix that are multiplied at a time.
+COLUMNS = 1 << 12
+
 
 def _sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
     """The distinct shingles of each text, ascending."""
@@ -113,6 +124,80 @@ def _with_sets(rows: DataFrame, n: int) -> DataFrame:
     return rows.mapInArrow(make, StructType([*kept, *StructType.fromDDL("grams array<long>, size int")]))
 
 
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams each two of ``sets`` share: incidence rows times their transpose."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = held > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(shared.sum()), COLUMNS):
+        some = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        tile = np.zeros((len(sets), min(COLUMNS, int(shared.sum()) - first)), np.float32)
+        tile[row[some], column[some] - first] = 1
+        total += tile @ tile.T
+    total[np.diag_indices(len(sets))] = [len(s) for s in sets]
+    return total.astype(np.int64)
+
+
+def first_linked(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each member of a block, the first one that a chain of links reaches.
+
+    ``sets`` are whole sets or their differences from one core; ``sizes`` are those of the
+    whole sets.
+    """
+    lengths = np.array([len(s) for s in sets])
+    apart = lengths[:, None] + lengths - 2 * overlaps(sets)
+    linked = apart * (100 + percent) <= (sizes[:, None] + sizes) * (100 - percent)
+    first = np.full(len(sets), -1)
+    for i in range(len(sets)):
+        reached = np.array([i]) if first[i] < 0 else np.zeros(0, np.int64)
+        while len(reached):
+            first[reached] = i
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (first < 0))
+    return first
+
+
+def _block_links(members: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` within blocks of bounded size, at most one for each member.
+
+    ``members`` has ``block`` and ``doc`` with either ``text`` or ``size`` and ``grams``.
+    """
+
+    def links(docs: list[int], sizes: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+        ids = np.array(docs, np.int64)
+        first = first_linked(sets, np.array(sizes), percent) if docs else np.zeros(0, np.int64)
+        joined = first != np.arange(len(ids))
+        return pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[first[joined]])], ["a", "b"])
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, docs, sizes, sets = None, [], [], []
+        for batch in batches:
+            if "text" in batch.schema.names:
+                own = list(_sets(batch.column("text"), n))
+                size = [len(grams) for grams in own]
+            else:
+                own = [grams.values.to_numpy() for grams in batch.column("grams")]
+                size = batch.column("size").to_pylist()
+            for k, (at, doc) in enumerate(zip(batch.column("block").to_pylist(), batch.column("doc").to_pylist())):
+                if at != block:
+                    yield links(docs, sizes, sets)
+                    block, docs, sizes, sets = at, [], [], []
+                docs.append(doc)
+                sizes.append(size[k])
+                sets.append(own[k])
+        yield links(docs, sizes, sets)
+
+    return members.repartition("block").sortWithinPartitions("block").mapInArrow(multiply, "a long, b long")
+
+
+def _fits(grams: str) -> Column:
+    """Whether a group of members, with ``grams`` n-grams each, is small enough for one task."""
+    return (F.count("*") <= BLOCK_MEMBERS) & (F.sum(grams) <= BLOCK_GRAMS)
+
+
 def _cores(members: DataFrame, opened: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``block`` and ``core``: the n-grams that more than half of a few members have."""
     few = opened(members.withColumn("turn", F.row_number().over(Window.partitionBy("block").orderBy(F.xxhash64("doc"), "doc")))
@@ -131,14 +216,14 @@ def _cores(members: DataFrame, opened: Callable[[DataFrame], DataFrame]) -> Data
 
 
 def _inner_blocks(met: DataFrame) -> DataFrame:
-    """``block``, ``within`` and ``doc`` from members of a block ``within`` that share a
-    difference ``gram``, unless they are alone or all ``tied``. Differences that the same
+    """``block``, ``within``, ``doc`` and ``fits`` from members of a block ``within`` that share
+    a difference ``gram``, unless they are alone or all ``tied``. Differences that the same
     members share make one block."""
     shared = (met.groupBy("within", "gram").agg(F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("doc"), 24)).alias("who"),
-                                                F.min("doc").alias("least"), F.min("tied").alias("all_tied"))
+                                                F.min("doc").alias("least"), F.min("tied").alias("all_tied"), _fits("differences").alias("fits"))
               .filter("n > 1 AND NOT all_tied").groupBy(F.xxhash64("n", "who", "least").alias("block"))
-              .agg(F.min(F.struct("within", "gram")).alias("of")).select("block", "of.*"))
-    return met.select("within", "gram", "doc").join(shared, ["within", "gram"]).select("block", "within", "doc")
+              .agg(F.min(F.struct("within", "gram", "fits")).alias("of")).select("block", "of.*"))
+    return met.select("within", "gram", "doc").join(shared, ["within", "gram"]).select("block", "within", "doc", "fits")
 
 
 def _families(met: DataFrame, tables: WorkTables) -> DataFrame:
@@ -162,13 +247,20 @@ def _families(met: DataFrame, tables: WorkTables) -> DataFrame:
     return blocks
 
 
-def _links(docs: DataFrame, met: DataFrame, n: int, percent: int, tables: WorkTables) -> DataFrame:
+def _links(docs: DataFrame, met: DataFrame, sizes: DataFrame, n: int, percent: int, tables: WorkTables) -> DataFrame:
     """Links ``a``, ``b`` that connect the same documents as all linked pairs do."""
     blocks = _families(met, tables)
-    texts, _ = sift(docs.select(F.col("doc_id").cast("long").alias("doc"), "text"), F.col("doc"), blocks, F.col("doc"))
-    members = tables.store(blocks.join(texts, "doc").select("block", "doc", "text"), "members-0")
+    fits = blocks.join(sizes, "doc").groupBy("block").agg(_fits("size").alias("fits"))
+    blocks = tables.store(blocks.join(fits, "block"), "weighed-blocks")
     tables.drop("blocks")
-    links, turn = docs.sparkSession.createDataFrame([], "a long, b long"), 0
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
+
+    def with_texts(some: DataFrame) -> DataFrame:
+        return some.join(sift(texts, F.col("doc"), some, F.col("doc"))[0], "doc").select("block", "doc", "text")
+
+    links, turn = tables.store(_block_links(with_texts(blocks.filter("fits")), n, percent), "links"), 0
+    members = tables.store(with_texts(blocks.filter("NOT fits")), "members-0")
+    tables.drop("weighed-blocks")
     while not members.isEmpty():
         # The first members come with their texts, later ones with differences.
         opened = (lambda rows: rows) if turn else (lambda rows: _with_sets(rows, n))
@@ -182,17 +274,20 @@ def _links(docs: DataFrame, met: DataFrame, n: int, percent: int, tables: WorkTa
         nearest = known.groupBy("block").agg(F.min(F.struct("excess", "doc")).alias("best"), F.max("excess").alias("most"), F.count("*").alias("n"))
         tied = F.col("excess") + F.col("best.excess") <= 0
         found = known.drop("apart").join(nearest, "block").filter(tied & (F.col("doc") != F.col("best.doc")))
-        links = links.unionByName(tables.store(found.select(F.col("doc").alias("a"), F.col("best.doc").alias("b")).distinct(), f"links-{turn}"))
+        links = links.unionByName(tables.store(found.select(F.col("doc").alias("a"), F.col("best.doc").alias("b")).distinct(), f"core-links-{turn}"))
         # Tied members are connected by now, and two members have no difference in common
         # (their core is what both have), so only other blocks can hold more links.
         unsure = nearest.filter("n > 2 AND most + best.excess > 0").select("block", "best")
         reach = F.floor(F.col("size") * (100 - percent) / percent).cast("int") + 1
         inner = tables.store(_inner_blocks(known.join(unsure, "block").select(
-            F.col("block").alias("within"), "doc", tied.alias("tied"), F.explode(F.slice("apart", F.lit(1), reach)).alias("gram"))), "inner-blocks")
+            F.col("block").alias("within"), "doc", tied.alias("tied"), F.size("apart").alias("differences"),
+            F.explode(F.slice("apart", F.lit(1), reach)).alias("gram"))), "inner-blocks")
         # i ^ j is also what their differences don't share, so these stand for the whole sets.
+        rows = known.select(F.col("block").alias("within"), "doc", "size", F.col("apart").alias("grams"))
+        smaller, larger = (inner.filter(which).join(rows, ["within", "doc"]).select("block", "doc", "size", "grams") for which in ("fits", "NOT fits"))
         turn += 1
-        members = tables.store(inner.join(known.withColumnRenamed("block", "within"), ["within", "doc"])
-                               .select("block", "doc", "size", F.col("apart").alias("grams")), f"members-{turn}")
+        links = links.unionByName(tables.store(_block_links(smaller, n, percent), f"links-{turn}"))
+        members = tables.store(larger, f"members-{turn}")
         tables.drop("inner-blocks", "differences")
     return links
 
@@ -216,7 +311,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     chosen = signed.join(first.withColumnRenamed("first_id", "doc_id"), [*same, "doc_id"], "left_semi")
     signed = tables.store(signed.drop("keys"), "sizes")
     placed = signed.join(first, same, "left").withColumn("first_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id")))
-    links = _links(docs, chosen.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc")), words, percent, tables)
+    links = _links(docs, chosen.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc")),
+                   signed.select(F.col("doc_id").alias("doc"), "size"), words, percent, tables)
     own = signed.join(first, same).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).filter("a != b")
     repeated = signed.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1")
     again = own.join(repeated.select(F.col("doc_id").alias("a")), "a", "left_semi")

@@ -6,7 +6,8 @@ import re
 import numpy as np
 import pytest
 
-from quarry.llm.near_duplicates import drop_near_duplicates, meeting_keys, near_duplicate_groups
+from quarry.llm import near_duplicates
+from quarry.llm.near_duplicates import drop_near_duplicates, meeting_keys, near_duplicate_groups, overlaps
 
 
 def shingle_set(text, n):
@@ -58,13 +59,28 @@ def families(seed):
     return [(i * 3 + 1, t) for i, t in enumerate(texts)] + [(0, None)]
 
 
-@pytest.mark.parametrize("seed,n,percent", [(1, 3, 90), (2, 5, 80)])
-def test_equals_brute_force(spark, seed, n, percent):
+@pytest.mark.parametrize("seed,n,percent,members", [(1, 3, 90, 512), (2, 5, 80, 512), (3, 3, 90, 6), (4, 5, 80, 1)])
+def test_equals_brute_force(spark, monkeypatch, seed, n, percent, members):
+    """Also where few or no blocks are small enough for one task."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", members)
     rows = families(seed)
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, size int").coalesce(3)
     assert sorted(map(tuple, near_duplicate_groups(docs, n, percent).collect())) == brute_force(rows, n, percent)
 
 
+def test_very_long_texts(spark):
+    long = [f"w{i * i % 99991}" for i in range(150_000)]
+    texts = [long, long[:60_000] + ["new"] + long[60_000:], long[75_000:], ["w"] * 150_000]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert [tuple(r)[::2] for r in near_duplicate_groups(docs).orderBy("doc_id").collect()] == [(0, 0), (1, 0), (2, 2), (3, 3)]
+
+
+def test_overlaps_equal_set_intersections():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 9000, size)) for size in (0, 1, 5000, 8000, 8000, 20_000)]
+    assert overlaps(sets).tolist() == [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(3, text), (2, text + " x"), (5, "other words of its own here"), (None, text), (None, None), (7, ""), (7, "")]
