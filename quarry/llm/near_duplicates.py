@@ -250,9 +250,10 @@ def _families(met: DataFrame, tables: WorkTables) -> DataFrame:
 def _links(docs: DataFrame, met: DataFrame, sizes: DataFrame, n: int, percent: int, tables: WorkTables) -> DataFrame:
     """Links ``a``, ``b`` that connect the same documents as all linked pairs do."""
     blocks = _families(met, tables)
-    fits = blocks.join(sizes, "doc").groupBy("block").agg(_fits("size").alias("fits"))
+    # Stored by itself, so that Spark can split the rows of a large block in the join.
+    fits = tables.store(blocks.join(sizes, "doc").groupBy("block").agg(_fits("size").alias("fits")), "fits")
     blocks = tables.store(blocks.join(fits, "block"), "weighed-blocks")
-    tables.drop("blocks")
+    tables.drop("blocks", "fits")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
 
     def with_texts(some: DataFrame) -> DataFrame:
