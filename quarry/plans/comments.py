@@ -17,6 +17,7 @@ from quarry.operators.materialize import materialize, publish
 from quarry.operators.running import mean_of_non_null, rows_to_threshold
 from quarry.operators.topk import first_per_group, top_n_per_group
 from quarry.session import new_work_path
+from quarry.sources.buckets import BucketedTable
 from quarry.sources.readers import read_comments, table_path
 from quarry.sources import records, sinks
 from quarry.sources.schemas import COMMENT_SCHEMA
@@ -507,3 +508,64 @@ def subreddit_keywords(comments: DataFrame, k: int = 20) -> DataFrame:
 
 def run_subreddit_keywords(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return subreddit_keywords(load(spark, data_dir), k)
+
+
+def stored_comments(spark: SparkSession, path: str, buckets: int = 64) -> BucketedTable:
+    """The stored comment table at ``path``: the latest snapshot of every comment id."""
+    return BucketedTable(spark, path, COMMENT_SCHEMA, ["id"], buckets)
+
+
+def merge_dump(table: BucketedTable, dump: DataFrame) -> DataFrame:
+    """Merge a newly arrived dump into the stored comments and report what it changed.
+
+    Ids that are new are added, and a stored row gives way to one retrieved later. Broken
+    records are merged too. Only buckets with such a change are rewritten, so a dump that
+    was merged before leaves every file as it is.
+
+    One row per forum of the merged table, null excepted: comments ``added``, ``updated`` and
+    ``unchanged``, and ``score_change``, by how much the scores of updated comments rose
+    (0 where the old or new score is missing).
+    """
+    stored = table.read().select("id", F.col("retrieved_on").alias("old_retrieved_on"),
+                                 F.col("score").alias("old_score"))
+    is_new = F.col("old_retrieved_on").isNull()
+    changes = materialize(latest_snapshot(dump).join(stored, "id", "left")
+                          .filter(is_new | (F.col("retrieved_on") > F.col("old_retrieved_on"))), "comment-changes")
+    table.put(changes)
+    changed = (changes.groupBy("subreddit")
+               .agg(F.count_if(is_new).alias("added"), F.count_if(~is_new).alias("updated"),
+                    F.sum(F.col("score") - F.col("old_score")).alias("score_change")))
+    comments = _non_null(table.read(), "subreddit").groupBy("subreddit").agg(F.count(F.lit(1)).alias("comments"))
+    counted = comments.join(changed, "subreddit", "left").na.fill(0, ["added", "updated", "score_change"])
+    return counted.select("subreddit", "added", "updated",
+                          (F.col("comments") - F.col("added") - F.col("updated")).alias("unchanged"), "score_change")
+
+
+def author_replies(comments: DataFrame) -> DataFrame:
+    """Who answers whom: per ordered pair of authors, how many comments of ``author`` answer one
+    of ``replied_to``, and in how many threads.
+
+    Each comment counts once, by its latest snapshot. Comments on the thread itself, answers
+    to comments that the data lack and those from or to a deleted author are left out.
+    """
+    known = F.col("author").isNotNull() & (F.col("author") != DELETED_AUTHOR)
+    latest = latest_snapshot(comments.select("id", "retrieved_on", "author", "parent_id", "link_id")).filter(known)
+    replies = (latest.filter(F.col("parent_id").startswith("t1_"))
+                     .select("author", "link_id", F.expr("substring(parent_id, 4)").alias("parent")))
+    parents = latest.select(F.col("id").alias("parent"), F.col("author").alias("replied_to"))
+    # Threads are summed up first, so that a busy pair's replies never meet in one task.
+    per_thread = (replies.join(parents, "parent").groupBy("author", "replied_to", "link_id")
+                         .agg(F.count(F.lit(1)).alias("replies")))
+    return (per_thread.groupBy("author", "replied_to")
+                      .agg(F.sum("replies").alias("replies"), F.count("link_id").alias("threads")))
+
+
+def run_author_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return author_replies(load(spark, data_dir))
+
+
+AUTHOR_REPLIES_SQL = "WITH " + _LATEST_SQL.format(cond="true") + """
+SELECT r.author, p.author AS replied_to, count(*) AS replies, count(DISTINCT r.link_id) AS threads
+FROM latest r JOIN latest p ON r.parent_id = 't1_' || p.id
+WHERE r.author <> '[deleted]' AND p.author <> '[deleted]' GROUP BY 1, 2
+"""
