@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.logs import parse_log_lines
 from quarry.plans import logs as log_jobs
 from quarry.session import new_work_path, path_join
 from quarry.sources import schemas
+from quarry.sources.buckets import BucketedTable
 from quarry.sources.readers import table_path
-from quarry.streaming.runner import run_to_completion, write_running_result
+from quarry.streaming.runner import run_to_completion, write_changed_results, write_running_result
 from quarry.streaming.sources import read_messages, read_table_stream
 
 #: A decimal number, which may have an exponent.
@@ -92,9 +94,15 @@ def running_average_score(comments: DataFrame) -> DataFrame:
             .groupBy("subreddit").agg(F.avg("score").alias("avg_score")))
 
 
+def average_score_table(spark: SparkSession, path: str) -> BucketedTable:
+    """The running means at ``path``, by forum."""
+    return BucketedTable(spark, path, T.StructType.fromDDL("subreddit string, avg_score double"), ["subreddit"], buckets=16)
+
+
 def stream_average_score(comments: DataFrame, result_path: str, checkpoint: str, available_now: bool = True):
-    return write_running_result(running_average_score(comments), result_path, checkpoint,
-                                available_now=available_now)
+    """Start the running means; read them with :func:`average_score_table`."""
+    table = average_score_table(comments.sparkSession, result_path)
+    return write_changed_results(running_average_score(comments), table, checkpoint, available_now=available_now)
 
 
 def run_stream_average_score(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -102,7 +110,7 @@ def run_stream_average_score(spark: SparkSession, data_dir: str, work: str | Non
     comments = read_table_stream(spark, table_path(data_dir, "forum_comments"), schemas.COMMENT_SCHEMA)
     result = path_join(work, "result")
     run_to_completion(stream_average_score(comments, result, path_join(work, "checkpoint")))
-    return spark.read.parquet(result)
+    return average_score_table(spark, result).read()
 
 
 # --- logs ----------------------------------------------------------------------------
@@ -113,9 +121,15 @@ def running_host_bytes(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes")))
 
 
+def host_bytes_table(spark: SparkSession, path: str) -> BucketedTable:
+    """The running totals at ``path``, by host."""
+    return BucketedTable(spark, path, T.StructType.fromDDL("host string, requests long, bytes long"), ["host"], buckets=64)
+
+
 def stream_log_bytes(lines: DataFrame, result_path: str, checkpoint: str, available_now: bool = True):
-    return write_running_result(running_host_bytes(lines), result_path, checkpoint,
-                                available_now=available_now)
+    """Start the running totals; read them with :func:`host_bytes_table`."""
+    table = host_bytes_table(lines.sparkSession, result_path)
+    return write_changed_results(running_host_bytes(lines), table, checkpoint, available_now=available_now)
 
 
 def run_stream_log_bytes(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -123,7 +137,7 @@ def run_stream_log_bytes(spark: SparkSession, data_dir: str, work: str | None =
     lines = read_table_stream(spark, table_path(data_dir, "access_lines"), schemas.LINES_SCHEMA)
     result = path_join(work, "result")
     run_to_completion(stream_log_bytes(lines, result, path_join(work, "checkpoint")))
-    return spark.read.parquet(result)
+    return host_bytes_table(spark, result).read()
 
 
 STREAM_LOG_BYTES_SQL = "WITH " + log_jobs._PARSED_SQL + """

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.sources.buckets import BucketedTable
+
 
 def write_running_result(result: DataFrame, result_path: str, checkpoint: str,
                          available_now: bool = True, processing_time: str | None = None,
@@ -20,7 +24,28 @@ def write_running_result(result: DataFrame, result_path: str, checkpoint: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result_path)
 
-    writer = (result.writeStream.outputMode("complete").foreachBatch(publish)
+    return _start(result, "complete", publish, checkpoint, available_now, processing_time, query_name)
+
+
+def write_changed_results(result: DataFrame, table: BucketedTable, checkpoint: str,
+                          available_now: bool = True, processing_time: str | None = None,
+                          query_name: str | None = None) -> StreamingQuery:
+    """Start ``result`` (a streaming aggregate per key of ``table``) in update mode; every
+    micro-batch puts the groups that it changed in the place of their earlier results.
+
+    So a batch costs what it changes, however many groups there are. A batch carries whole
+    results, not differences: when it is run again after a failure, nothing is counted twice.
+    A new checkpoint needs a new table.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        table.put(batch)
+
+    return _start(result, "update", publish, checkpoint, available_now, processing_time, query_name)
+
+
+def _start(result: DataFrame, mode: str, publish: Callable[[DataFrame, int], None], checkpoint: str,
+           available_now: bool, processing_time: str | None, query_name: str | None) -> StreamingQuery:
+    writer = (result.writeStream.outputMode(mode).foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)

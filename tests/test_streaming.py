@@ -60,7 +60,7 @@ def test_stream_average_score_with_restart(spark, small_dir, tmp_out):
 
     run()
     run()  # a restart with nothing new must not count anything twice
-    got = {r.subreddit: r.avg_score for r in spark.read.parquet(result).collect()}
+    got = {r.subreddit: r.avg_score for r in S.average_score_table(spark, result).read().collect()}
     want = {r.subreddit: r.avg_score for r in C.average_score(comments).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
@@ -143,3 +143,30 @@ def test_points_need_whole_numbers(spark):
     values = ["1 5\n", "1e-1 2", "-3 +4.5", "1 5 x", "1", "a 1", "1e 2"]
     messages = spark.createDataFrame([(v.encode(),) for v in values], "value binary")
     assert sorted(tuple(r) for r in S.parse_points(messages).collect()) == [(-3.0, 4.5), (0.1, 2.0), (1.0, 5.0)]
+
+
+def test_running_totals_rewrite_only_changed_buckets(spark, tmp_out):
+    """A second batch about one host leaves the files of other buckets alone, and a batch that is
+    run again, as after a stop before its record, changes no total."""
+    line = 'h{}.example - - [01/Jun/2025:10:20:00 -0400] "GET /a HTTP/1.0" 200 5'
+    folder, result, checkpoint = f"{tmp_out}/lines", f"{tmp_out}/result", f"{tmp_out}/checkpoint"
+    table = S.host_bytes_table(spark, result)
+
+    def arrive(name, hosts):
+        spark.createDataFrame([("web", line.format(h)) for h in hosts], schemas.LINES_SCHEMA).write.parquet(f"{folder}/{name}")
+
+    def run():
+        stream = read_table_stream(spark, folder, schemas.LINES_SCHEMA, options={"recursiveFileLookup": "true"})
+        run_to_completion(S.stream_log_bytes(stream, result, checkpoint))
+        return {r.host: (r.requests, r.bytes) for r in table.read().collect()}
+
+    arrive("a", range(100))
+    assert run() == {f"h{h}.example": (1, 5) for h in range(100)}
+    before = set(table.read().inputFiles())
+    arrive("b", [7, 7])
+    want = {f"h{h}.example": (3, 15) if h == 7 else (1, 5) for h in range(100)}
+    assert run() == want
+    assert len(before - set(table.read().inputFiles())) == 1
+    for name in ("1", ".1.crc"):
+        os.remove(f"{checkpoint}/commits/{name}")
+    assert run() == want
