@@ -3,6 +3,8 @@ log table, host-level correlation, hourly traffic and popular paths."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ from quarry.streaming.runner import run_to_completion
 TABLE = "access_lines"
 LOG_COLUMNS = ["host", "date_time", "path", "bytes"]
 
+#: Row groups are small and each has a Bloom filter of its hosts, sized by how many it holds,
+#: so that a lookup reads little more than the rows it returns.
+HOST_FILTER = {"parquet.bloom.filter.enabled#host": "true", "parquet.bloom.filter.adaptive.enabled": "true",
+               "parquet.block.size": str(32 << 20)}
+
 
 def load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log lines ``(file_name, line)`` from the table of ``data_dir``."""
@@ -104,7 +111,10 @@ def log_load(lines: DataFrame) -> DataFrame:
 def store_log_table(rows: DataFrame, table: str, mode: str = "overwrite", fmt: str = "parquet",
                     options: dict | None = None) -> None:
     """Write the log table keyed by (host, id): files are range-partitioned and sorted
-    on the key. ``mode='overwrite'`` replaces earlier contents, ``'append'`` adds."""
+    on the key. ``mode='overwrite'`` replaces earlier contents, ``'append'`` adds.
+    Parquet files also hold a Bloom filter of their hosts, for :func:`log_host_lookup`."""
+    if fmt == "parquet":
+        options = HOST_FILTER | (options or {})
     sinks.write_table(rows, table, keys=["host", "id"], mode=mode, fmt=fmt, options=options)
 
 
@@ -241,6 +251,25 @@ SELECT coalesce(sum(bytes), 0)::BIGINT AS total_bytes FROM parsed WHERE contains
 """
 
 
+def log_host_lookup(table: DataFrame, hosts: Sequence[str] | DataFrame) -> DataFrame:
+    """Every stored request of the given client hosts, matched exactly.
+
+    A list becomes a filter in the Parquet scan. The table is sorted by host, so key ranges
+    and Bloom filters rule out most row groups, also in files that arrived later, whose
+    ranges overlap. For more hosts than fit a filter, give a DataFrame with a column ``host``.
+    """
+    if isinstance(hosts, DataFrame):
+        return table.join(hosts.select("host").distinct(), "host", "left_semi").select(table.columns)
+    return table.filter(F.col("host").isin(sorted(set(hosts))))
+
+
+def run_log_host_lookup(spark: SparkSession, data_dir: str, table: str | None = None,
+                        hosts: Sequence[str] | DataFrame = ("proxy-gw1.netlink.example", "192.0.2.1")) -> DataFrame:
+    """Looks in the stored log table (loaded first when no table is given)."""
+    stored = read_log_table(spark, table) if table else run_log_load(spark, data_dir)
+    return log_host_lookup(stored, hosts)
+
+
 # --- traffic summaries ---------------------------------------------------------------
 
 def log_hourly_traffic(lines: DataFrame) -> DataFrame:

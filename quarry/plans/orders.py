@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.materialize import publish
+from quarry.operators.cooccurrence import shared_member_counts
+from quarry.operators.materialize import materialize, publish
 from quarry.session import new_work_path
 from quarry.sources import sinks
 from quarry.sources.readers import read_store, read_table
@@ -162,13 +163,18 @@ def run_orders_parts_refresh(stored_path: str, orders: DataFrame, lineitem: Data
     return read_store(spark, out)
 
 
-def part_order_counts(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
-    """How many distinct orders (present in ``orders``) contain each part name."""
+def named_items(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
+    """``(l_orderkey, p_name)``: the distinct part names of each order present in ``orders``."""
     items = (lineitem.select("l_orderkey", "l_partkey")
              .join(orders.select(F.col("o_orderkey").alias("l_orderkey")), "l_orderkey", "left_semi"))
-    names = (items.join(part.select("p_partkey", "p_name"), items["l_partkey"] == part["p_partkey"])
-                  .filter(F.col("p_name").isNotNull())
-                  .select("l_orderkey", "p_name").distinct())
+    return (items.join(part.select("p_partkey", "p_name"), items["l_partkey"] == part["p_partkey"])
+                 .filter(F.col("p_name").isNotNull())
+                 .select("l_orderkey", "p_name").distinct())
+
+
+def part_order_counts(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
+    """How many distinct orders (present in ``orders``) contain each part name."""
+    names = named_items(orders, lineitem, part)
     return names.groupBy(F.col("p_name").alias("part_name")).agg(F.count(F.lit(1)).alias("n_orders"))
 
 
@@ -181,3 +187,36 @@ SELECT p.p_name AS part_name, count(DISTINCT o.o_orderkey) AS n_orders
 FROM orders o JOIN lineitem l ON l.l_orderkey = o.o_orderkey JOIN part p ON p.p_partkey = l.l_partkey
 WHERE p.p_name IS NOT NULL GROUP BY 1
 """
+
+
+def parts_ordered_together(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
+    """Pairs of part names (a < b) that occur in the same order, with the number of such orders
+    and the ``lift``: how many times more often than if parts were ordered independently."""
+    baskets = materialize(named_items(orders, lineitem, part), "order-baskets")
+    n_baskets = baskets.select("l_orderkey").distinct().count()
+    counts = baskets.groupBy("p_name").agg(F.count(F.lit(1)).alias("n"))
+    pairs = shared_member_counts(baskets, "p_name", "l_orderkey")
+    first = counts.select(F.col("p_name").alias("group_a"), F.col("n").alias("a"))
+    second = counts.select(F.col("p_name").alias("group_b"), F.col("n").alias("b"))
+    lift = F.col("shared").cast("double") * n_baskets / (F.col("a").cast("double") * F.col("b"))
+    return (pairs.join(first, "group_a").join(second, "group_b")
+                 .select(F.col("group_a").alias("part_a"), F.col("group_b").alias("part_b"),
+                         F.col("shared").alias("n_orders"), lift.alias("lift")))
+
+
+def run_parts_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parts_ordered_together(*load(spark, data_dir))
+
+
+PARTS_ORDERED_TOGETHER_SQL = """
+WITH b AS (
+  SELECT DISTINCT o.o_orderkey AS k, p.p_name AS name
+  FROM orders o JOIN lineitem l ON l.l_orderkey = o.o_orderkey JOIN part p ON p.p_partkey = l.l_partkey
+  WHERE p.p_name IS NOT NULL),
+c AS (SELECT name, count(*) AS n FROM b GROUP BY name),
+t AS (SELECT x.name AS part_a, y.name AS part_b, count(*) AS n_orders
+      FROM b x JOIN b y ON x.k = y.k AND x.name < y.name GROUP BY 1, 2)
+SELECT part_a, part_b, n_orders,
+       n_orders::DOUBLE * (SELECT count(DISTINCT k) FROM b) / (ca.n::DOUBLE * cb.n) AS lift
+FROM t JOIN c ca ON ca.name = part_a JOIN c cb ON cb.name = part_b
+"""

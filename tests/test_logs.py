@@ -73,3 +73,35 @@ def test_top_paths_ties_by_path(spark):
     lines = _lines(spark, [_line("h", 1).replace("/a", p) for p in ["/b", "/a", "/c", "/c"]])
     got = [tuple(r) for r in L.log_top_paths(lines, k=2).collect()]
     assert got == [(1, "/c", 2, 2), (2, "/a", 1, 1)]
+
+
+def _rows_scanned(df):
+    """Rows that the Parquet scan of ``df`` has passed on."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().get("numOutputRows").get().value()
+
+
+def test_host_lookup_returns_all_and_only_the_hosts_rows(spark, tmp_out):
+    L.store_log_table(L.log_load(_lines(spark)), f"{tmp_out}/t")
+    L.store_log_table(L.log_load(_lines(spark, [_line("h2", 7), _line("H2", 1)])), f"{tmp_out}/t/arrived-1")
+    table = L.read_log_table(spark, f"{tmp_out}/t")
+    found = L.log_host_lookup(table, ["h2", "h2", "h1", "unknown", "h%"])
+    assert sorted((r.host, r.bytes) for r in found.collect()) == [("h1", 100), ("h2", 7), ("h2", 150), ("h2", 150)]
+    assert L.log_host_lookup(table, []).count() == 0
+    everything = sorted(map(tuple, table.collect()))
+    assert sorted(map(tuple, L.log_host_lookup(table, table).collect())) == everything
+    assert sorted(map(tuple, L.log_host_lookup(table, [r.host for r in table.collect()]).collect())) == everything
+
+
+def test_host_lookup_skips_most_row_groups(spark, tmp_out):
+    """Both in sorted files and in ones whose host ranges overlap, which only Bloom filters tell apart."""
+    rows = spark.range(200_000).selectExpr("uuid() AS id", "concat('host-', sha1(string(id))) AS host",
+                                           "timestamp_ntz'2025-06-01 00:00:00' AS date_time", "'/a' AS path", "id AS bytes")
+    hosts = [r.host for r in rows.filter("bytes % 50000 = 1").select("host").collect()] + ["host-z"]
+    L.store_log_table(rows, f"{tmp_out}/sorted")
+    rows.repartition(16).write.options(**L.HOST_FILTER).parquet(f"{tmp_out}/mixed")
+    for name, most in (("sorted", 100_000), ("mixed", 60_000)):
+        found = L.log_host_lookup(L.read_log_table(spark, f"{tmp_out}/{name}"), hosts)
+        assert found.count() == 4
+        assert _rows_scanned(found) <= most

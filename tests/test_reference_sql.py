@@ -24,6 +24,7 @@ CASES = [
     (comments.run_subreddit_author_overlap, comments.SUBREDDIT_AUTHOR_OVERLAP_SQL),
     (comments.run_comment_thread_depth, comments.COMMENT_THREAD_DEPTH_SQL),
     (comments.run_comment_score_histogram, comments.COMMENT_SCORE_HISTOGRAM_SQL),
+    (comments.run_author_replies, comments.AUTHOR_REPLIES_SQL),
     (text.run_word_count, text.WORD_COUNT_SQL),
     (text.run_rebalance_files, text.REBALANCE_FILES_SQL),
     (graph.run_graph_edges, graph.GRAPH_EDGES_SQL),
@@ -44,6 +45,7 @@ CASES = [
     (orders.run_orders_denormalize, orders.ORDERS_DENORMALIZE_SQL),
     (orders.run_order_parts_denorm, orders.ORDER_PARTS_SQL),
     (orders.run_part_order_counts, orders.PART_ORDER_COUNTS_SQL),
+    (orders.run_parts_ordered_together, orders.PARTS_ORDERED_TOGETHER_SQL),
     (pageviews.run_pagecount_load, pageviews.PAGECOUNT_LOAD_SQL),
     (pageviews.run_hourly_max_views, pageviews.HOURLY_MAX_VIEWS_SQL),
     (pageviews.run_hourly_top_page, pageviews.HOURLY_TOP_PAGE_SQL),
