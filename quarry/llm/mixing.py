@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 from array import array
+from collections.abc import Iterator
 from fractions import Fraction
 from math import lcm
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.operators.materialize import materialize
+from quarry.session import new_work_path
 from quarry.sources.readers import read_table
 
 #: Documents in a block.
@@ -27,6 +29,12 @@ BLOCK_DOCS = 64
 #: Documents, about, that are numbered together.
 BUCKET_DOCS = 256
 
+#: Buckets whose counts are added up together.
+SPAN_BUCKETS = 4096
+
+#: Blocks that are scheduled before they are written out.
+PIECE_BLOCKS = 1 << 20
+
 #: Slots are not counted beyond this one, which only vanishing weights reach.
 LAST_SLOT = 1 << 62
 
@@ -37,18 +45,20 @@ def tempered_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
     return docs.groupBy("source").agg(F.pow(F.count("*").cast("double"), F.lit(power)).alias("weight"))
 
 
-def schedule(weights: list[float], blocks: list[int]) -> pa.Table:
+def schedule(weights: list[float], blocks: list[int], piece: int = PIECE_BLOCKS) -> Iterator[pa.Table]:
     """``lane``, ``block``, ``release``, ``deadline`` and ``slot`` of every block of the lanes
     with a weight, by earliest deadline first.
 
     Shares are exact fractions, so no error adds up. A slot stays empty if no block is
-    released. This runs in one process and takes 40 bytes for a block.
+    released. Each slot depends on those before it, so this runs in one process; it hands out
+    ``piece`` blocks at a time and remembers only where each lane is.
     """
     exact = [Fraction(w) for w in weights]
     unit = lcm(*(w.denominator for w in exact))
     share = [int(w * unit) for w in exact]
     total = sum(share)
-    out = [array("q") for _ in range(5)]
+    names = ["lane", "block", "release", "deadline", "slot"]
+    out = [array("q") for _ in names]
     waiting = [(0, lane, 0) for lane, w in enumerate(share) if w and blocks[lane]]
     ready: list[tuple[int, int, int, int]] = []
     slot = 0
@@ -64,7 +74,29 @@ def schedule(weights: list[float], blocks: list[int]) -> pa.Table:
         slot += 1
         if block + 1 < blocks[lane]:
             heapq.heappush(waiting, (min((block + 1) * total // share[lane], LAST_SLOT), lane, block + 1))
-    return pa.table([pa.array(memoryview(c) if len(c) else [], pa.int64()) for c in out], ["lane", "block", "release", "deadline", "slot"])
+        if len(out[0]) == piece:
+            yield pa.table([pa.array(memoryview(c), pa.int64()) for c in out], names)
+            out = [array("q") for _ in names]
+    yield pa.table([pa.array(memoryview(c) if len(c) else [], pa.int64()) for c in out], names)
+
+
+def _stored_schedule(spark: SparkSession, weights: list[float], blocks: list[int]) -> DataFrame:
+    """The schedule as a table, written piece by piece."""
+    path = new_work_path(spark, "mixing-slots")
+    for piece in schedule(weights, blocks):
+        spark.createDataFrame(piece).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _with_ahead(counts: DataFrame) -> DataFrame:
+    """``counts`` (``lane``, ``bucket``, ``held``) with ``ahead``, the documents in the lane's
+    buckets before. Spans of buckets are added up first, so no task holds all buckets of a lane."""
+    counts = materialize(counts.withColumn("span", F.floor(F.col("bucket") / SPAN_BUCKETS)), "mixing-counts")
+    earlier = Window.partitionBy("lane").orderBy("span")
+    spans = (counts.groupBy("lane", "span").agg(F.sum("held").alias("in_span"))
+             .select("lane", "span", (F.sum("in_span").over(earlier) - F.col("in_span")).alias("before")))
+    within = F.sum("held").over(Window.partitionBy("lane", "span").orderBy("bucket")) - F.col("held")
+    return counts.withColumn("within", within).join(spans, ["lane", "span"]).select("lane", "bucket", "held", (F.col("before") + F.col("within")).alias("ahead"))
 
 
 def _sources(docs: DataFrame, weights: DataFrame) -> pa.Table:
@@ -97,7 +129,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, block_docs: int = BLOCK_DOC
     blocks = [-(-n // block_docs) for n in size]
     lanes = materialize(spark.createDataFrame(pa.table({"source": sources["source"], "lane": pa.array(range(len(size)), pa.int64()),
                                                         "buckets": pa.array([-(-n // BUCKET_DOCS) for n in size], pa.int64())})), "mixing-lanes")
-    slots = materialize(spark.createDataFrame(schedule(sources["weight"].to_pylist(), blocks)), "mixing-slots")
+    slots = _stored_schedule(spark, sources["weight"].to_pylist(), blocks)
 
     def placed(rows: DataFrame) -> DataFrame:
         bucket = F.pmod(F.xxhash64("row.doc_id"), F.col("buckets")).alias("bucket")
@@ -105,9 +137,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, block_docs: int = BLOCK_DOC
 
     # The blocks that each bucket's documents fall into, and the documents before it.
     counts = placed(docs.select(F.struct("doc_id", "source").alias("row"))).groupBy("lane", "bucket").agg(F.count("*").alias("held"))
-    ahead = F.sum("held").over(Window.partitionBy("lane").orderBy("bucket")) - F.col("held")
     reach = F.sequence(F.floor(F.col("ahead") / block_docs), F.floor((F.col("ahead") + F.col("held") - 1) / block_docs))
-    buckets = materialize(counts.withColumn("ahead", ahead).withColumn("block", F.explode(reach)).join(slots, ["lane", "block"], "left")
+    buckets = materialize(_with_ahead(counts).withColumn("block", F.explode(reach)).join(slots, ["lane", "block"], "left")
                           .groupBy("lane", "bucket", "ahead")
                           .agg(F.array_sort(F.collect_list(F.struct("block", "release", "deadline", "slot"))).alias("blocks")), "mixing-buckets")
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from quarry.llm import mixing
 from quarry.llm.mixing import in_mixed_order, mix_sources, tempered_weights
 
 
@@ -71,3 +72,18 @@ def test_order_and_columns(spark):
     assert start["a"] < 400 and start["b"] > 120 and start["c"] > 60
     empty = docs.limit(0)
     assert in_mixed_order(empty, tempered_weights(empty)).count() == 0
+
+
+def test_pieces_and_spans_change_nothing(spark, monkeypatch):
+    """Small pieces of the schedule and spans of few buckets give the same result as whole ones."""
+    docs = documents(spark).filter("doc_id IS NOT NULL AND doc_id != 5").drop("mix")
+    rows = lambda: sorted((r.doc_id, *r.mix) for r in mix_sources(docs, weights, block_docs=4).filter("mix.slot IS NOT NULL").collect())
+    weights = tempered_weights(docs)
+    whole = rows()
+    monkeypatch.setattr(mixing, "SPAN_BUCKETS", 3)
+    monkeypatch.setattr(mixing, "BUCKET_DOCS", 16)
+    assert len(rows()) == len(whole)
+    monkeypatch.setattr(mixing, "BUCKET_DOCS", 256)
+    assert rows() == whole
+    one = next(mixing.schedule([5.0, 3.0, 0.0], [40, 9, 3]))
+    assert sum((p.to_pylist() for p in mixing.schedule([5.0, 3.0, 0.0], [40, 9, 3], piece=7)), []) == one.to_pylist()
