@@ -255,10 +255,14 @@ def page_rank(lines: DataFrame, damping: float = 0.85, error: float = 0.01) -> D
     follows a random link with probability ``damping`` and otherwise, or where there is
     none, goes on from any node.
 
-    Every rank lies within the relative ``error`` of the exact one. A step maps ranks x to
-    T(x), which never falls when x rises, and adds at least b = (1 - damping) / N to each. If no rank
-    changes by more than ``error`` * b in a step, then x / (1 - error) can only fall and
-    x / (1 + error) can only rise under T, so the exact ranks lie between them.
+    What any node may follow comes to all nodes alike, so the ranks are in proportion to the
+    weights x = T(x), where T gives each node 1 and what its links bring, ``damping`` * x / links.
+    A node ``owes`` T(x) - x. In each step, nodes that owe more than a little add it to their
+    weight and pass it on; all others wait, so ever fewer links are read and sent along.
+
+    Every rank lies within the relative ``error`` of the exact one. T never falls when x rises. If
+    no node owes more than a share s, then x / (1 - s) can only fall and x / (1 + s) can only
+    rise under T, so the exact weights lie between them, and the sum of weights too.
 
     A node's links lie in rows of up to LINK_ROW, so those of a hub can be spread over tasks,
     and what a node receives is added up inside each task first. Each step is stored, and the
@@ -270,29 +274,29 @@ def page_rank(lines: DataFrame, damping: float = 0.85, error: float = 0.01) -> D
     part = F.pmod(F.xxhash64("dst"), F.floor(F.col("links") / LINK_ROW) + 1)
     links = tables.store(edges.join(degrees, "src").groupBy("src", "links", part.alias("part")).agg(F.collect_list("dst").alias("to"))
                          .select("src", "links", "to"), "links")
-    nodes = line_nodes(lines).union(edges.select("src")).union(edges.select("dst")).distinct()
-    nodes = tables.store(nodes.join(degrees, nodes["node"] == degrees["src"], "left").select("node", F.col("links").isNull().alias("end")), "nodes")
-    n = nodes.count()
-    least, change, step = (1 - damping) / max(n, 1), float("inf"), 0
-    ranks = tables.store(nodes.withColumn("rank", F.lit(1.0 / max(n, 1))), "ranks-0")
-    while n and change > error * least:
-        at_ends = ranks.filter("end").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        given = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                 .select(F.explode("to").alias("node"), (F.col("rank") / F.col("links")).alias("given"),
-                         F.lit(None).cast("boolean").alias("end"), F.lit(None).cast("double").alias("before")))
-        both = given.unionByName(ranks.select("node", F.lit(0.0).alias("given"), "end", F.col("rank").alias("before")))
-        rank = F.lit(least) + damping * (F.sum("given") + at_ends / n)
+    nodes = tables.store(line_nodes(lines).union(edges.select("src")).union(edges.select("dst")).distinct(), "nodes")
+    n, linking = nodes.count(), links.select("src").distinct().count()
+    share = error / (2 + error)
+    # With this weight for all, what nodes owe adds up to about nothing.
+    even = n / (n - damping * linking) if n else 0.0
+    weights = tables.store(nodes.select("node", F.lit(even).alias("weight"), F.lit(1 - even).alias("owes"), F.lit(even).alias("passed")), "weights-0")
+    tables.drop("edges", "nodes")
+    most, step = float("inf"), 0
+    while n and most > share:
+        passing = weights.filter("passed != 0").select(F.col("node").alias("src"), "passed")
+        given = (links.join(passing, "src")
+                 .select(F.explode("to").alias("node"), F.lit(None).cast("double").alias("weight"),
+                         (damping * F.col("passed") / F.col("links")).alias("owes")))
+        both = given.unionByName(weights.select("node", "weight", "owes")).groupBy("node").agg(F.max("weight").alias("weight"), F.sum("owes").alias("owes"))
+        passed = F.when(F.abs("owes") > share / 4, F.col("owes")).otherwise(0.0)
         step += 1
-        ranks = tables.store(both.groupBy("node").agg(rank.alias("rank"), F.max("end").alias("end"), F.max("before").alias("before")), f"ranks-{step}")
-        tables.drop(f"ranks-{step - 1}")
-        change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("before")))).first()[0]
-        if change > error * least and step >= 8 and step & (step - 1) == 0:
-            # What is left to move mostly shrinks by the damping with each step, so go the whole way at once.
-            # The bound holds from wherever a step starts, and ever longer stretches without a leap converge.
-            ahead = F.col("rank") + (F.col("rank") - F.col("before")) * (damping / (1 - damping))
-            ranks = ranks.withColumn("rank", F.greatest(ahead, F.lit(least)))
-    tables.drop("edges", "links", "nodes")
-    return ranks.select("node", "rank")
+        weights = tables.store(both.withColumn("passed", passed).select(
+            "node", (F.col("weight") + F.col("passed")).alias("weight"), (F.col("owes") - F.col("passed")).alias("owes"), "passed"), f"weights-{step}")
+        tables.drop(f"weights-{step - 1}")
+        most = weights.agg(F.max(F.abs(F.col("owes") + F.col("passed")))).first()[0]
+    tables.drop("links")
+    total = weights.agg(F.sum("weight")).first()[0]
+    return weights.select("node", (F.col("weight") / F.lit(total)).alias("rank"))
 
 
 def run_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:

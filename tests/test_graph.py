@@ -105,3 +105,20 @@ def test_page_rank_is_within_its_error(spark, monkeypatch, odd_dir):
 
 def test_page_rank_of_nothing(spark):
     assert G.page_rank(spark.createDataFrame([], "line string")).count() == 0
+
+
+def test_page_rank_passes_on_only_what_still_matters(spark, monkeypatch):
+    """Two nodes that feed a ring unevenly; most others soon have nothing left to pass on."""
+    passed, store = [], G.WorkTables.store
+
+    def watch(tables, df, name):
+        stored = store(tables, df, name)
+        if "passed" in stored.columns:
+            passed.append(stored.filter("passed != 0").count())
+        return stored
+
+    monkeypatch.setattr(G.WorkTables, "store", watch)
+    rows = [f"{i}: {(i + 1) % 200}" for i in range(200)] + ["500: 0", "501: 0"]
+    assert G.page_rank(spark.createDataFrame([(r,) for r in rows], "line string")).count() == 202
+    assert passed[0] == 202
+    assert sum(passed) < 202 * len(passed) / 2
