@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators.materialize import materialize
 
-_FLUSH_PAIRS = 4_000_000
+#: Pairs that a task holds at a time.
+_FLUSH_PAIRS = 1_000_000
 
 
 def _count_pairs():
@@ -53,19 +54,19 @@ def _count_pairs():
             lo = np.concatenate([p[0] for p in buffered])
             hi = np.concatenate([p[1] for p in buffered])
             buffered.clear()
-            counts = pd.DataFrame({"a": lo, "b": hi}).value_counts(sort=False)
-            return pd.DataFrame({"a": counts.index.get_level_values(0).to_numpy(np.int64),
-                                 "b": counts.index.get_level_values(1).to_numpy(np.int64),
-                                 "n": counts.to_numpy(np.int64)})
+            order = np.lexsort((hi, lo))
+            lo, hi = lo[order], hi[order]
+            first = np.flatnonzero(np.r_[True, (lo[1:] != lo[:-1]) | (hi[1:] != hi[:-1])])
+            return pd.DataFrame({"a": lo[first], "b": hi[first], "n": np.diff(np.r_[first, len(lo)])})
 
         def add(rows):
             nonlocal size
             for a, b in pairs_of_sorted(rows["member"].to_numpy(), rows["gidx"].to_numpy(np.int64)):
-                buffered.append((np.minimum(a, b), np.maximum(a, b)))
-                size += len(a)
-                if size >= _FLUSH_PAIRS:
+                if size and size + len(a) > _FLUSH_PAIRS:
                     yield flush()
                     size = 0
+                buffered.append((np.minimum(a, b), np.maximum(a, b)))
+                size += len(a)
 
         for pdf in batches:
             if carry is not None:

@@ -2,6 +2,9 @@
 
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
+
 from quarry.operators import cooccurrence
 
 
@@ -12,3 +15,10 @@ def test_busy_member_is_counted_in_bounded_runs(spark, monkeypatch):
     expected = {pair: 1 for pair in combinations(sorted(f"g{i}" for i in range(12)), 2)}
     expected["g1", "g2"] = 2
     assert {(r.group_a, r.group_b): r.shared for r in found.collect()} == expected
+
+
+def test_pairs_held_at_a_time_are_few():
+    rows = pd.DataFrame({"member": np.zeros(2000, np.int64), "gidx": np.arange(2000)})
+    held = [int(part["n"].sum()) for part in cooccurrence._count_pairs()(iter([rows]))]
+    assert sum(held) == 2000 * 1999 // 2
+    assert max(held) <= 1_000_000
