@@ -163,13 +163,23 @@ def run_orders_parts_refresh(stored_path: str, orders: DataFrame, lineitem: Data
     return read_store(spark, out)
 
 
+#: Line items whose part names one task gathers.
+TASK_ITEMS = 500_000
+
+
 def named_items(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
-    """``(l_orderkey, p_name)``: the distinct part names of each order present in ``orders``."""
-    items = (lineitem.select("l_orderkey", "l_partkey")
-             .join(orders.select(F.col("o_orderkey").alias("l_orderkey")), "l_orderkey", "left_semi"))
-    return (items.join(part.select("p_partkey", "p_name"), items["l_partkey"] == part["p_partkey"])
-                 .filter(F.col("p_name").isNotNull())
-                 .select("l_orderkey", "p_name").distinct())
+    """``(l_orderkey, p_name)``: the distinct part names of each order present in ``orders``.
+
+    Short names are small in a shuffle and large in memory, so items are dealt out to tasks by
+    their number, not by their size. Spark would move a semi-join ahead of that; rows that an
+    inner join repeats are dropped with all others."""
+    spark = lineitem.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), lineitem.count() // TASK_ITEMS + 1)
+    named = part.select("p_partkey", "p_name").filter(F.col("p_name").isNotNull())
+    items = lineitem.select("l_orderkey", "l_partkey").join(named, F.col("l_partkey") == F.col("p_partkey"))
+    return (items.select("l_orderkey", "p_name").repartition(tasks, "l_orderkey")
+                 .join(orders.select(F.col("o_orderkey").alias("l_orderkey")), "l_orderkey")
+                 .distinct())
 
 
 def part_order_counts(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:

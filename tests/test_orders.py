@@ -68,3 +68,14 @@ def test_denormalized_lookup_has_no_join(spark, small_dir, tmp_out):
     O.store_orders_parts(O.orders_denormalize(*O.load(spark, small_dir)), f"{tmp_out}/op")
     plan = O.order_parts_denorm(spark.read.parquet(f"{tmp_out}/op"), [1, 2])._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "In(o_orderkey" in plan
+
+
+def test_part_names_are_gathered_by_tasks_of_few_items(spark, monkeypatch):
+    monkeypatch.setattr(O, "TASK_ITEMS", 10)
+    orders = spark.range(400).select(F.col("id").alias("o_orderkey"))
+    lineitem = spark.range(400).select(F.col("id").alias("l_orderkey"), (F.col("id") % 2).alias("l_partkey"))
+    part = spark.createDataFrame([(0, "nut"), (1, "bolt")], "p_partkey bigint, p_name string")
+    named = O.named_items(orders, lineitem, part)
+    sizes = named.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 400
+    assert len(sizes) > 20
