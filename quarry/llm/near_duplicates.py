@@ -22,6 +22,7 @@ block, in a column of that difference, and are decided there from their differen
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,10 @@ BLOCK_GRAMS = 1 << 21
 #: Columns of the incidence matrix that are multiplied at a time.
 COLUMNS = 1 << 12
 
+#: Meeting keys that are compared in one pass, until there are as many passes as allowed.
+PASS_KEYS = 1 << 24
+MOST_PASSES = 8
+
 
 def _sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
     """The distinct shingles of each text, ascending."""
@@ -226,16 +231,37 @@ def _inner_blocks(met: DataFrame) -> DataFrame:
     return met.select("within", "gram", "doc").join(shared, ["within", "gram"]).select("block", "within", "doc", "fits")
 
 
-def _families(met: DataFrame, tables: WorkTables) -> DataFrame:
+def _meetings(signed: DataFrame, first: DataFrame, same: list[str], tables: WorkTables) -> DataFrame:
+    """``key``, ``doc`` and ``least``, the smallest such ``doc``, where documents that are the
+    first of their set have a meeting key in common.
+
+    Keys take more room than texts and most occur once. They are compared in passes, each with
+    the keys of one remainder, so that only a part of them is shuffled at a time.
+    """
+    keys = signed.agg(F.sum(F.size("keys"))).first()[0] or 0
+    passes = min(MOST_PASSES, keys // PASS_KEYS + 1)
+    chosen = first.withColumnRenamed("first_id", "doc_id")
+    found = []
+    for turn in range(passes):
+        some = F.filter("keys", lambda key: F.pmod(key, F.lit(passes)) == turn)
+        met = (signed.withColumn("keys", some).join(chosen, [*same, "doc_id"], "left_semi")
+               .select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc")))
+        groups = tables.store(met.groupBy("key").agg(F.count("*").alias("n"), F.min("doc").alias("least")).filter("n > 1"), f"groups-{turn}")
+        found.append(tables.store(met.join(groups.select("key", "least"), "key"), f"meetings-{turn}"))
+        tables.drop(f"groups-{turn}")
+    tables.drop("signatures")
+    rows = tables.store(reduce(DataFrame.unionByName, found), "meetings")
+    tables.drop(*(f"meetings-{turn}" for turn in range(passes)))
+    return rows
+
+
+def _families(rows: DataFrame, tables: WorkTables) -> DataFrame:
     """``block`` and ``doc`` for documents that meet under a ``key``.
 
     Edited copies of a page meet under many keys, each time with a few missing. Documents
     that meet the first of a group twice are therefore gathered into families, and a group
     that lies within a family is covered by that family's one block.
     """
-    groups = tables.store(met.groupBy("key").agg(F.count("*").alias("n"), F.min("doc").alias("least")).filter("n > 1"), "groups")
-    rows = tables.store(met.select("key", "doc").join(groups.select("key", "least"), "key"), "meetings")
-    tables.drop("groups", "signatures")
     often = rows.filter("doc != least").groupBy(F.col("least").alias("a"), F.col("doc").alias("b")).agg(F.count("*").alias("n")).filter("n > 1")
     family = connected_components(often.select("a", "b")).select(F.col("node").alias("doc"), F.col("component").alias("family"))
     rows = rows.join(family, "doc", "left").select("key", "doc", F.coalesce("family", "doc").alias("family"))
@@ -309,11 +335,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     signed = tables.store(_signatures(docs, words, percent), "signatures")
     same = ["size", "print_a", "print_b"]
     first = tables.store(signed.filter("size > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")), "first-of-set")
-    chosen = signed.join(first.withColumnRenamed("first_id", "doc_id"), [*same, "doc_id"], "left_semi")
-    signed = tables.store(signed.drop("keys"), "sizes")
+    sizes = tables.store(signed.drop("keys"), "sizes")
+    met, signed = _meetings(signed, first, same, tables), sizes
     placed = signed.join(first, same, "left").withColumn("first_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id")))
-    links = _links(docs, chosen.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc")),
-                   signed.select(F.col("doc_id").alias("doc"), "size"), words, percent, tables)
+    links = _links(docs, met, signed.select(F.col("doc_id").alias("doc"), "size"), words, percent, tables)
     own = signed.join(first, same).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).filter("a != b")
     repeated = signed.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1")
     again = own.join(repeated.select(F.col("doc_id").alias("a")), "a", "left_semi")

@@ -68,6 +68,27 @@ def test_equals_brute_force(spark, monkeypatch, seed, n, percent, members):
     assert sorted(map(tuple, near_duplicate_groups(docs, n, percent).collect())) == brute_force(rows, n, percent)
 
 
+def test_keys_are_compared_in_passes(spark, monkeypatch):
+    """Each pass takes a part of the keys, and together they find the same groups."""
+    met, store = {}, near_duplicates.WorkTables.store
+
+    def watched(tables, df, name):
+        stored = store(tables, df, name)
+        if name.startswith("meetings-"):
+            met[name] = {r["key"] for r in stored.select("key").distinct().collect()}
+        return stored
+
+    monkeypatch.setattr(near_duplicates.WorkTables, "store", watched)
+    monkeypatch.setattr(near_duplicates, "PASS_KEYS", 1000)
+    monkeypatch.setattr(near_duplicates, "MOST_PASSES", 3)
+    rows = families(5)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(3)
+    assert sorted(map(tuple, near_duplicate_groups(docs, 5, 80).collect())) == brute_force(rows, 5, 80)
+    every = set().union(*met.values())
+    assert len(met) == 3 and sum(map(len, met.values())) == len(every)
+    assert max(map(len, met.values())) < len(every) / 2
+
+
 def test_very_long_texts(spark):
     long = [f"w{i * i % 99991}" for i in range(150_000)]
     texts = [long, long[:60_000] + ["new"] + long[60_000:], long[75_000:], ["w"] * 150_000]
