@@ -21,6 +21,9 @@ from quarry.operators.materialize import materialize
 #: Pairs that a task holds at a time.
 _FLUSH_PAIRS = 1_000_000
 
+#: Memberships that one task sorts and pairs.
+TASK_ROWS = 500_000
+
 
 def _count_pairs():
     """The per-task counter. Everything it uses is defined inside, so it is shipped to
@@ -85,13 +88,20 @@ def _count_pairs():
 
 
 def shared_member_counts(memberships: DataFrame, group_col: str, member_col: str,
-                         min_shared: int = 1) -> DataFrame:
+                         min_shared: int = 1, repeated: bool = True) -> DataFrame:
     """For each unordered pair of different groups, the number of distinct members
     belonging to both, when at least ``min_shared``. Returns ``(group_a, group_b,
-    shared)`` with ``group_a < group_b`` in binary string order."""
+    shared)`` with ``group_a < group_b`` in binary string order.
+
+    Stored memberships that are known to be distinct can be passed with ``repeated=False``;
+    no task then holds many of them to find repeats. Short rows are small in files and large
+    in memory, so tasks get them by their number."""
     pairs_of = (memberships.select(F.col(group_col).alias("group"), F.col(member_col).alias("member"))
-                           .filter(F.col("group").isNotNull() & F.col("member").isNotNull())
-                           .distinct())
+                           .filter(F.col("group").isNotNull() & F.col("member").isNotNull()))
+    if repeated:
+        pairs_of = materialize(pairs_of.distinct(), "memberships")
+    shuffled = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffled, pairs_of.count() // TASK_ROWS + 1)
     # A numeric id per group name: the tasks then count pairs of integers.
     # It is written out once, so that all three uses below see the same ids.
     dictionary = materialize(
@@ -99,7 +109,7 @@ def shared_member_counts(memberships: DataFrame, group_col: str, member_col: str
         "group-ids")
     coded = (pairs_of.join(dictionary, "group")
                      .select("member", "gidx")
-                     .repartition("member")
+                     .repartition(tasks, "member")
                      .sortWithinPartitions("member", "gidx"))
     partial = coded.mapInPandas(_count_pairs(), "a long, b long, n long")
     counts = (partial.groupBy("a", "b").agg(F.sum("n").alias("shared"))

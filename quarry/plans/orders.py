@@ -205,7 +205,7 @@ def parts_ordered_together(orders: DataFrame, lineitem: DataFrame, part: DataFra
     baskets = materialize(named_items(orders, lineitem, part), "order-baskets")
     n_baskets = baskets.select("l_orderkey").distinct().count()
     counts = baskets.groupBy("p_name").agg(F.count(F.lit(1)).alias("n"))
-    pairs = shared_member_counts(baskets, "p_name", "l_orderkey")
+    pairs = shared_member_counts(baskets, "p_name", "l_orderkey", repeated=False)
     first = counts.select(F.col("p_name").alias("group_a"), F.col("n").alias("a"))
     second = counts.select(F.col("p_name").alias("group_b"), F.col("n").alias("b"))
     lift = F.col("shared").cast("double") * n_baskets / (F.col("a").cast("double") * F.col("b"))

@@ -1,5 +1,6 @@
 """Counting shared members in bounded runs."""
 
+import re
 from itertools import combinations
 
 import numpy as np
@@ -17,6 +18,14 @@ def test_busy_member_is_counted_in_bounded_runs(spark, monkeypatch):
     assert {(r.group_a, r.group_b): r.shared for r in found.collect()} == expected
 
 
+def test_members_are_dealt_out_by_number(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "TASK_ROWS", 50)
+    rows = spark.createDataFrame([(f"g{i % 5}", i // 5) for i in range(1000)], "g string, m long")
+    found = cooccurrence.shared_member_counts(rows, "g", "m", repeated=False)
+    assert re.search(r"hashpartitioning\(member#\d+L?, 21\)", found._jdf.queryExecution().toString())
+    assert {r.shared for r in found.collect()} == {200} and found.count() == 10
+
+
 def test_pairs_held_at_a_time_are_few():
     rows = pd.DataFrame({"member": np.zeros(2000, np.int64), "gidx": np.arange(2000)})
     held = [int(part["n"].sum()) for part in cooccurrence._count_pairs()(iter([rows]))]
