@@ -7,6 +7,8 @@ import gzip
 import json
 import os
 
+from pyspark.sql import DataFrameWriter
+
 from quarry.plans import colours, comments, temperature
 from quarry.sources.records import read_malformed
 
@@ -31,6 +33,22 @@ def test_comment_dump(spark, tmp_out):
     assert sorted(r.record for r in read_malformed(spark, f"{tmp_out}/table").collect()) == sorted(bad)
 
 
+def test_records_are_stored_unsorted(spark, tmp_out, monkeypatch):
+    """Good and malformed records go to their folders as they come, in one pass."""
+    writers, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path, *args, **kwargs):
+        writers.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        return write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    folder = _files(f"{tmp_out}/in", a_json="\n".join(['{"id": "a"}', "x", '{"id": "b"}', "y"]))
+    assert {r.id for r in comments.load_json_dump(spark, folder, f"{tmp_out}/table").collect()} == {"a", "b"}
+    assert {r.record for r in read_malformed(spark, f"{tmp_out}/table").collect()} == {"x", "y"}
+    assert writers == ["2"] and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
 def test_colours(spark, tmp_out):
     bad = ["1,2,red", "1,2,3,red,x", "1,b,3,red", ",2,3,red", "1.5,2,3,r"]
     folder = _files(f"{tmp_out}/in", a_csv="\n".join(["1,2,3,Red ", "1,2,3,", '1,2,3,""', '1,2,3,"a ""b"",\nc"', *bad]))
