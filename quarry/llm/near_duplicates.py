@@ -231,25 +231,37 @@ def _inner_blocks(met: DataFrame) -> DataFrame:
     return met.select("within", "gram", "doc").join(shared, ["within", "gram"]).select("block", "within", "doc", "fits")
 
 
-def _meetings(signed: DataFrame, first: DataFrame, same: list[str], tables: WorkTables) -> DataFrame:
-    """``key``, ``doc`` and ``least``, the smallest such ``doc``, where documents that are the
-    first of their set have a meeting key in common.
+def _keys_of_first(signed: DataFrame, first: DataFrame, sizes: DataFrame, same: list[str], tables: WorkTables) -> DataFrame:
+    """``doc`` and ``keys`` of the documents that are the first of their set.
+
+    Keys are wide, so the few columns that tell sets apart find the later copies, and only
+    documents that may be among these are shuffled with their keys.
+    """
+    own = [*same, "doc_id"]
+    later = tables.store(sizes.join(first.withColumnRenamed("first_id", "doc_id"), own, "left_anti"), "later-copies")
+    suspect, clear = sift(signed.filter("doc_id IS NOT NULL"), F.xxhash64(*own), later, F.xxhash64(*own))
+    chosen = tables.store(clear.unionByName(suspect.join(later, own, "left_anti")).select(F.col("doc_id").alias("doc"), "keys"), "keys")
+    tables.drop("signatures", "later-copies")
+    return chosen
+
+
+def _meetings(chosen: DataFrame, tables: WorkTables) -> DataFrame:
+    """``key``, ``doc`` and ``least``, the smallest such ``doc``, where documents have a meeting
+    key in common.
 
     Keys take more room than texts and most occur once. They are compared in passes, each with
     the keys of one remainder, so that only a part of them is shuffled at a time.
     """
-    keys = signed.agg(F.sum(F.size("keys"))).first()[0] or 0
+    keys = chosen.agg(F.sum(F.size("keys"))).first()[0] or 0
     passes = min(MOST_PASSES, keys // PASS_KEYS + 1)
-    chosen = first.withColumnRenamed("first_id", "doc_id")
     found = []
     for turn in range(passes):
         some = F.filter("keys", lambda key: F.pmod(key, F.lit(passes)) == turn)
-        met = (signed.withColumn("keys", some).join(chosen, [*same, "doc_id"], "left_semi")
-               .select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc")))
+        met = chosen.select(F.explode(some).alias("key"), "doc")
         groups = tables.store(met.groupBy("key").agg(F.count("*").alias("n"), F.min("doc").alias("least")).filter("n > 1"), f"groups-{turn}")
         found.append(tables.store(met.join(groups.select("key", "least"), "key"), f"meetings-{turn}"))
         tables.drop(f"groups-{turn}")
-    tables.drop("signatures")
+    tables.drop("keys")
     rows = tables.store(reduce(DataFrame.unionByName, found), "meetings")
     tables.drop(*(f"meetings-{turn}" for turn in range(passes)))
     return rows
@@ -336,7 +348,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     same = ["size", "print_a", "print_b"]
     first = tables.store(signed.filter("size > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")), "first-of-set")
     sizes = tables.store(signed.drop("keys"), "sizes")
-    met, signed = _meetings(signed, first, same, tables), sizes
+    met, signed = _meetings(_keys_of_first(signed, first, sizes, same, tables), tables), sizes
     placed = signed.join(first, same, "left").withColumn("first_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id")))
     links = _links(docs, met, signed.select(F.col("doc_id").alias("doc"), "size"), words, percent, tables)
     own = signed.join(first, same).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).filter("a != b")

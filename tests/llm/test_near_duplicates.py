@@ -89,6 +89,22 @@ def test_keys_are_compared_in_passes(spark, monkeypatch):
     assert max(map(len, met.values())) < len(every) / 2
 
 
+def test_passes_do_not_look_documents_up_again(spark, monkeypatch):
+    """Sets are told apart once, however many passes compare their keys."""
+    plans, store = {}, near_duplicates.WorkTables.store
+
+    def watched(tables, df, name):
+        plans[name] = df._jdf.queryExecution().analyzed().toString()
+        return store(tables, df, name)
+
+    monkeypatch.setattr(near_duplicates.WorkTables, "store", watched)
+    monkeypatch.setattr(near_duplicates, "PASS_KEYS", 1000)
+    monkeypatch.setattr(near_duplicates, "MOST_PASSES", 3)
+    near_duplicate_groups(spark.createDataFrame(families(6), "doc_id long, text string"), 5, 80)
+    passes = [plan for name, plan in plans.items() if name.startswith(("groups-", "meetings-"))]
+    assert len(passes) == 6 and not any("print_a" in plan for plan in passes)
+
+
 def test_very_long_texts(spark):
     long = [f"w{i * i % 99991}" for i in range(150_000)]
     texts = [long, long[:60_000] + ["new"] + long[60_000:], long[75_000:], ["w"] * 150_000]
